@@ -112,6 +112,30 @@ def body_rows(df: DataFrame) -> DataFrame:
     return df.withColumn("kept_rows", kept_rows())
 
 
+def explode_rows(df: DataFrame, array: Column, marker: str, *cols) -> DataFrame:
+    """``cols`` plus the fields of each element of ``array``, one output row per element.
+
+    ``marker`` names a field that is never NULL in a real element.  A plain
+    ``inline`` would let the optimizer infer ``size(array) > 0`` and push that
+    predicate below the projections, copying the whole parse into it; with
+    ``inline_outer`` and a filter on a generated field, every expression is
+    computed once.
+    """
+    return df.select(*cols, F.inline_outer(array)).filter(F.col(marker).isNotNull())
+
+
+def keep_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows where ``cond`` holds, without a ``Filter`` over derived columns.
+
+    A filter on a column derived from the parse would be pushed below the
+    projections that compute it, copying the whole expression tree into the
+    filter.  Each kept row is generated from a conditional one-element array
+    instead (see :func:`explode_rows`).
+    """
+    packed = F.struct(F.lit(True).alias("_keep"), *[F.col(f"`{c}`") for c in df.columns])
+    return explode_rows(df, F.when(cond, F.array(packed)), "_keep").drop("_keep")
+
+
 def structure(files: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """All structural stages in order."""
     return (

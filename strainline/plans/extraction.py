@@ -5,9 +5,10 @@
 shuffles: the plan is scan -> broadcast folder match -> one projection chain
 -> generate.
 
-The ``*_table`` functions below read a listing and folder table from a
-tables folder and return one stage's output, for inspection and testing of
-that stage on real reports.
+The stage functions below read the listing and folder tables of a tables
+folder and return one stage's output, to inspect or test that stage on real
+reports.  Files are narrowed with :func:`structure.keep_where`, never with a
+filter over parse-derived columns.
 """
 
 from __future__ import annotations
@@ -60,11 +61,7 @@ def specimens(
 ) -> DataFrame:
     """Accepted files' rows with a numeric sample, in results-table order."""
     stamp = run_timestamp() if processed_at is None else processed_at
-    exploded = parsed.select(
-        *extra,
-        "source_file",
-        F.inline(specimen_array(mode, layout)),
-    )
+    exploded = st.explode_rows(parsed, specimen_array(mode, layout), "sample", *extra, "source_file")
     return exploded.select(
         *extra,
         *[c.column for c in layout.columns],
@@ -142,18 +139,18 @@ def read_text_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _footers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that can have a footer: not malformed and with a Sample header."""
-    df = _cells(spark, tables_dir).filter(~F.col("malformed"))
-    df = df.transform(st.footer)
-    return df.filter(F.col("sample_pos") > 0)
+    df = _cells(spark, tables_dir).transform(st.footer)
+    return st.keep_where(df, ~F.col("malformed") & (F.col("sample_pos") > 0))
 
 
 def flag_footer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _footers(spark, tables_dir)
-    return df.select(
+    flags = df.select(
         "bucket",
         "source_file",
-        F.posexplode("footer_flags").alias("pos", "is_footer"),
-    ).select("bucket", "source_file", (F.col("pos") + 1).cast("int").alias("row_index"), "is_footer")
+        F.posexplode_outer("footer_flags").alias("pos", "is_footer"),
+    ).filter(F.col("pos").isNotNull())
+    return flags.select("bucket", "source_file", (F.col("pos") + 1).cast("int").alias("row_index"), "is_footer")
 
 
 def cut_at_footer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,32 +165,38 @@ def cut_at_footer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _indexed_kept(df: DataFrame, drop_blank: bool) -> DataFrame:
     """Kept raw rows with their row_index, cells blanked; blank rows dropped if asked."""
-    return df.select("bucket", "source_file", F.inline(st.kept_rows(drop_blank)))
+    return st.explode_rows(df, st.kept_rows(drop_blank), "row_index", "bucket", "source_file")
+
+
+def _with_footer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.keep_where(_footers(spark, tables_dir), F.col("footer_position") > 0)
 
 
 def blank_whitespace_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _footers(spark, tables_dir).filter(F.col("footer_position") > 0)
+    df = _with_footer(spark, tables_dir)
     return _indexed_kept(df, drop_blank=False)
 
 
 def drop_blank_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _footers(spark, tables_dir).filter(F.col("footer_position") > 0)
+    df = _with_footer(spark, tables_dir)
     return _indexed_kept(df, drop_blank=True)
 
 
 def _bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files with a footer, their kept rows bound and typed."""
-    df = _footers(spark, tables_dir).filter(F.col("footer_position") > 0)
+    df = _with_footer(spark, tables_dir)
     return df.transform(st.body_rows).transform(cols.bind).transform(cols.typed)
 
 
 def bind_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _bodies(spark, tables_dir)
-    return df.select("bucket", "source_file", F.inline("bound_rows"))
+    return st.explode_rows(df, F.col("bound_rows"), "row_index", "bucket", "source_file")
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bodies(spark, tables_dir).select("bucket", "source_file", "missing_text", F.inline("typed_rows"))
+    return st.explode_rows(
+        _bodies(spark, tables_dir), F.col("typed_rows"), "row_index", "bucket", "source_file", "missing_text"
+    )
 
 
 def parse_sample_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,7 +258,7 @@ def check_min_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_sample_header(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _cells(spark, tables_dir).filter(~val.too_short() & ~F.col("malformed"))
+    df = st.keep_where(_cells(spark, tables_dir), ~val.too_short() & ~F.col("malformed"))
     return df.select(
         "bucket", "source_file", (~F.array_contains("header", DEFAULT_LAYOUT.key_header)).alias("fails")
     )
@@ -268,12 +271,12 @@ def check_footer_present(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_has_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _footers(spark, tables_dir).filter(F.col("footer_position") > 0).transform(st.body_rows)
+    df = _with_footer(spark, tables_dir).transform(st.body_rows)
     return df.select("bucket", "source_file", val.no_data_rows().alias("fails"))
 
 
 def check_has_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _bodies(spark, tables_dir).filter(F.size("kept_rows") > 0)
+    df = st.keep_where(_bodies(spark, tables_dir), F.size("kept_rows") > 0)
     return df.select("bucket", "source_file", val.no_valid_samples().alias("fails"))
 
 
