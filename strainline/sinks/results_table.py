@@ -1,20 +1,30 @@
-"""The specimen results table: append-only rows, atomic whole-table replacement.
+"""The specimen results table: append-only loads, atomic whole-table replacement.
 
-The table is a folder of numbered versions, each a Parquet dataset, plus a
-``_CURRENT`` pointer naming the live version.  Appends are one Spark write
-into the live version; a replacement (after cleaning or a merge) is written
-as a new version and made live by rewriting the pointer, so a reader sees
-the old table or the new one, never a half-written one.
+The table is a folder of numbered versions plus a ``_CURRENT`` pointer naming
+the live one.  Inside a version, every load is its own ``load=<id>``
+partition, a column kept out of the eighteen-column view.  Writing a load
+overwrites only that partition, so a job that is retried or a stream batch
+that is replayed rewrites its own rows instead of appending them twice.  A
+replacement (after cleaning or a merge) is written as a new version and made
+live by rewriting the pointer, so readers see the old table or the new one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strainline.layout import RESULT_COLUMNS, RESULT_SCHEMA
 from strainline.sinks import storage
 
 POINTER = "_CURRENT"
+LOAD = "load"
+
+
+def new_load_id() -> str:
+    return "l" + uuid.uuid4().hex[:16]
 
 
 class ResultsTable:
@@ -31,25 +41,50 @@ class ResultsTable:
     def _path(self, version: str) -> str:
         return storage.join(self.root, version)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The live version, or an empty table."""
+    def read(self, spark: SparkSession, with_load: bool = False) -> DataFrame:
+        """The live version (empty if none), in the eighteen result columns."""
         version = self.current_version()
+        cols = RESULT_COLUMNS + ([LOAD] if with_load else [])
         if version is None:
-            return spark.createDataFrame([], RESULT_SCHEMA)
-        return spark.read.schema(RESULT_SCHEMA).parquet(self._path(version))
+            empty = spark.createDataFrame([], RESULT_SCHEMA).withColumn(LOAD, F.lit(None).cast("string"))
+            return empty.select(*cols)
+        df = spark.read.option("basePath", self._path(version)).parquet(self._path(version))
+        return df.select(*[F.col(c).cast(RESULT_SCHEMA[c].dataType) if c != LOAD else F.col(c).cast("string") for c in cols])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in one write; existing rows are untouched and nothing is deduplicated."""
+    def write_load(self, rows: DataFrame, load_id: str) -> None:
+        """Write ``rows`` as load ``load_id`` in one job; rewriting a load replaces only it."""
         version = self.current_version()
         if version is None:
-            self.replace(rows)
+            version = "v-000001"
+            self._write(rows, load_id, version, overwrite=True)
+            storage.write_text_atomic(self._pointer(), version)
             return
-        rows.select(*RESULT_COLUMNS).write.mode("append").parquet(self._path(version))
+        self._write(rows, load_id, version, overwrite=True)
+
+    def append(self, rows: DataFrame) -> str:
+        """Add rows as a new load; existing rows are untouched and nothing is deduplicated."""
+        load_id = new_load_id()
+        self.write_load(rows, load_id)
+        return load_id
 
     def replace(self, rows: DataFrame) -> None:
-        """Write ``rows`` as a new version, then switch the pointer to it."""
+        """Write ``rows`` as a new version, then switch the pointer to it.
+
+        ``rows`` may carry a ``load`` column to keep its rows' loads; otherwise
+        the whole table becomes one load.
+        """
         version = self.current_version()
         number = int(version.split("-")[1]) + 1 if version else 1
         new = f"v-{number:06d}"
-        rows.select(*RESULT_COLUMNS).write.mode("errorifexists").parquet(self._path(new))
+        self._write(rows, new_load_id(), new, overwrite=False)
         storage.write_text_atomic(self._pointer(), new)
+
+    def _write(self, rows: DataFrame, load_id: str, version: str, overwrite: bool) -> None:
+        load = F.col(LOAD) if LOAD in rows.columns else F.lit(load_id)
+        out = rows.select(*RESULT_COLUMNS, load.alias(LOAD))
+        writer = out.write.partitionBy(LOAD)
+        if overwrite:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = writer.mode("errorifexists")
+        writer.parquet(self._path(version))

@@ -46,27 +46,64 @@ def scan_reports(
     return df.filter(cond).select(*cols)
 
 
-def read_store(spark: SparkSession, root: str, buckets: list[str] | None = None) -> DataFrame:
+def read_store(spark: SparkSession, root: str) -> DataFrame:
     """List a store laid out as ``root/<bucket>/<object name>`` into a listing.
 
-    Files are read whole with ``binaryFile``, subfolders included.  ``path``
-    is used (not the URL-encoded input-file names) so names with spaces, plus
-    or percent signs stay literal.
+    Files are read whole with ``binaryFile``, subfolders included.  Its
+    ``path`` column is used (not the URL-encoded input-file names), so names
+    with spaces, plus or percent signs stay literal.  ``binaryFile`` yields no
+    row for a zero-byte file, so those are listed separately on the
+    executors, one task per bucket folder, and added with empty content.
     """
     root_uri = _as_uri(root)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    df = reader.load(root_uri)
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root_uri)
     rel = F.expr(f"substring(path, {len(root_uri) + 2})")
-    out = df.select(
+    files = df.select(
         F.substring_index(rel, "/", 1).alias("bucket"),
         F.expr(f"substring(substring(path, {len(root_uri) + 2}), instr(substring(path, {len(root_uri) + 2}), '/') + 1)").alias("name"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("updated"),
         "content",
     )
-    if buckets is not None:
-        out = out.filter(F.col("bucket").isin(*buckets))
-    return out
+    return files.unionByName(_empty_files(spark, root))
+
+
+def _bucket_folders(root: str) -> list[str]:
+    from pyarrow import fs as pafs
+
+    from strainline.sinks import storage
+
+    fs, path = storage.resolve(root)
+    infos = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+    return sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory)
+
+
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-byte objects of the store, listed per bucket folder on the executors."""
+    schema = "bucket string, name string, size long, updated timestamp, content binary"
+    buckets = _bucket_folders(root)
+    if not buckets:
+        return spark.createDataFrame([], schema)
+
+    def list_empty(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        from strainline.sinks import storage
+
+        for pdf in batches:
+            out = []
+            for bucket in pdf["bucket"]:
+                fs, base = storage.resolve(storage.join(root, bucket))
+                for info in fs.get_file_info(pafs.FileSelector(base, recursive=True)):
+                    if info.type == pafs.FileType.File and info.size == 0:
+                        name = info.path[len(base) + 1:]
+                        if not name.split("/")[-1].startswith((".", "_")):
+                            out.append((bucket, name, 0, pd.Timestamp(info.mtime_ns, unit="ns", tz="UTC"), b""))
+            yield pd.DataFrame(out, columns=["bucket", "name", "size", "updated", "content"])
+
+    names = spark.createDataFrame([(b,) for b in buckets], "bucket string").repartition(len(buckets))
+    return names.mapInPandas(list_empty, schema)
 
 
 def _as_uri(path: str) -> str:
