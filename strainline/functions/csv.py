@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted run with optional trailing text, or plain text.
-FIELD = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
+# One field: a quoted run with optional trailing text, or plain text.  The
+# quoted run is written unrolled ("[^"]*(""[^"]*)*") so the matcher loops
+# once per doubled quote, not once per character run, keeping its stack shallow.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|[^,\n]*+)'
 
 # One record, anchored at the end of the previous one; the text must end in \n.
 RECORD = r"\G(" + FIELD + r"(?:," + FIELD + r")*+)\n"
@@ -25,7 +27,7 @@ RECORD = r"\G(" + FIELD + r"(?:," + FIELD + r")*+)\n"
 CELL = r"\G(" + FIELD + r"),"
 
 # A quoted cell: the quoted part, then whatever follows the closing quote.
-QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
+QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
 
 # Records holding nothing but spaces and tabs are skipped, like empty ones.
 SKIPPED_RECORD = r"^[ \t]*\z"
