@@ -51,19 +51,30 @@ def with_footer_rows(df: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> Da
 def computed_statistics(rows: Column, layout: ReportLayout = DEFAULT_LAYOUT) -> Column:
     """mean, sample sd, min and max of each measurement over accepted rows' finite values.
 
-    Returns ``map<string, struct<mean, sd, min, max>>`` keyed by measurement.
+    One pass per measurement with Welford's update (count, mean, sum of
+    squared deviations), so the cost is linear in the file's rows.  Returns
+    ``map<string, struct<mean, sd, min, max>>`` keyed by measurement.
     """
+    start = F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+
+    def step(acc: Column, x: Column) -> Column:
+        n = acc["n"] + 1
+        delta = x - acc["mean"]
+        mean = acc["mean"] + delta / n
+        return F.struct(n.alias("n"), mean.alias("mean"), (acc["m2"] + delta * (x - mean)).alias("m2"))
+
     entries = []
     for m in layout.measurements:
         vals = F.filter(F.transform(rows, lambda r: r[m]), lambda x: nf.is_finite(x))
-        n = F.size(vals)
-        mean = F.when(n > 0, F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x) / n)
-        ss = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-        sd = F.when(n > 1, F.sqrt(ss / (n - 1)))
+        acc = F.aggregate(vals, start, step)
+        n = acc["n"]
         entries += [
             F.lit(m),
             F.struct(
-                mean.alias("mean"), sd.alias("sd"), F.array_min(vals).alias("min"), F.array_max(vals).alias("max")
+                F.when(n > 0, acc["mean"]).alias("mean"),
+                F.when(n > 1, F.sqrt(acc["m2"] / (n - 1))).alias("sd"),
+                F.array_min(vals).alias("min"),
+                F.array_max(vals).alias("max"),
             ),
         ]
     return F.create_map(*entries)

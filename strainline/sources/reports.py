@@ -99,7 +99,8 @@ def _empty_files(spark: SparkSession, root: str) -> DataFrame:
                     if info.type == pafs.FileType.File and info.size == 0:
                         name = info.path[len(base) + 1:]
                         if not name.split("/")[-1].startswith((".", "_")):
-                            out.append((bucket, name, 0, pd.Timestamp(info.mtime_ns, unit="ns", tz="UTC"), b""))
+                            micros = info.mtime_ns // 1000
+                            out.append((bucket, name, 0, pd.Timestamp(micros, unit="us", tz="UTC"), b""))
             yield pd.DataFrame(out, columns=["bucket", "name", "size", "updated", "content"])
 
     names = spark.createDataFrame([(b,) for b in buckets], "bucket string").repartition(len(buckets))
