@@ -7,8 +7,8 @@ cell, trying month-first before day-first, and leaves non-fitting cells NULL.
 Both produce zone-less wall-clock times, so no session time zone can shift
 them.
 
-A cell is taken apart once by pattern; each candidate format is then a cheap
-``try_make_timestamp_ntz`` over the captured fields.
+A cell's shape is tested once per pattern and its digit groups cut once;
+each candidate format is then a cheap ``try_make_timestamp_ntz`` over them.
 """
 
 from __future__ import annotations
@@ -30,18 +30,6 @@ SECONDS, MINUTES, DATE_ONLY = "s", "m", "d"
 MONTH_FIRST, DAY_FIRST, ISO_ORDER = "md", "dm", "iso"
 
 
-def _group(cell: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(cell, pattern, i)
-
-
-def _num(text: Column) -> Column:
-    return F.when(text != "", text.cast("int"))
-
-
-def _precision(h: Column, s: Column) -> Column:
-    return F.when(s != "", F.lit(SECONDS)).when(h != "", F.lit(MINUTES)).otherwise(F.lit(DATE_ONLY))
-
-
 def _make(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
     hour = F.coalesce(h, F.lit(0))
     minute = F.coalesce(mi, F.lit(0))
@@ -54,37 +42,26 @@ def candidates(cell: Column) -> Column:
     """Struct of the cell's readings: precision and one timestamp per field order.
 
     Each reading is NULL when the cell does not have that shape or names an
-    impossible date or time.
+    impossible date or time.  After the shape test, the digit groups are cut
+    with one ``split`` on non-digits (3, 5 or 6 fields give date only,
+    minutes or seconds).
     """
     is_slash = cell.rlike(SLASH)
     is_iso = cell.rlike(ISO)
-    a, b, y = (_num(_group(cell, SLASH, i)) for i in (1, 2, 3))
-    hs, ms, ss = (_group(cell, SLASH, i) for i in (4, 5, 6))
-    iy, imo, iday = (_num(_group(cell, ISO, i)) for i in (1, 2, 3))
-    ih, imi, isec = (_group(cell, ISO, i) for i in (4, 5, 6))
-    return F.struct(
-        F.when(is_slash, _precision(hs, ss))
-        .when(is_iso, _precision(ih, isec))
-        .alias("precision"),
-        F.when(is_slash, _make(y, a, b, _num(hs), _num(ms), _num(ss))).alias(MONTH_FIRST),
-        F.when(is_slash, _make(y, b, a, _num(hs), _num(ms), _num(ss))).alias(DAY_FIRST),
-        F.when(is_iso, _make(iy, imo, iday, _num(ih), _num(imi), _num(isec))).alias(ISO_ORDER),
-    )
+    parts = F.split(cell, r"[^0-9]+", -1)
+    n = F.size(parts)
 
+    def num(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
 
-def parse_strict(cell: Column) -> tuple[Column, Column]:
-    """(timestamp, bad) under the arrival rule ``d/M/yyyy H:m:s``.
-
-    A blank cell gives NULL and is not bad; any other cell that is not a real
-    day-first date and time with seconds gives NULL and is bad.
-    """
-    parsed = F.when(cell.rlike(SLASH) & (_group(cell, SLASH, 6) != ""), _day_first(cell))
-    return parsed, (cell != "") & parsed.isNull()
-
-
-def _day_first(cell: Column) -> Column:
-    g = [_num(_group(cell, SLASH, i)) for i in range(1, 7)]
-    return _make(g[2], g[1], g[0], g[3], g[4], g[5])
+    precision = F.when(n == 6, F.lit(SECONDS)).when(n == 5, F.lit(MINUTES)).otherwise(F.lit(DATE_ONLY))
+    h, mi, s = num(3), num(4), num(5)
+    return F.struct(
+        F.when(is_slash | is_iso, precision).alias("precision"),
+        F.when(is_slash, _make(num(2), num(0), num(1), h, mi, s)).alias(MONTH_FIRST),
+        F.when(is_slash, _make(num(2), num(1), num(0), h, mi, s)).alias(DAY_FIRST),
+        F.when(is_iso, _make(num(0), num(1), num(2), h, mi, s)).alias(ISO_ORDER),
+    )
 
 
 def strict_from_candidates(cand: Column, cell: Column) -> tuple[Column, Column]:
