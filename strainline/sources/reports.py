@@ -68,6 +68,38 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
     return files.unionByName(_empty_files(spark, root))
 
 
+def fetch_objects(root: str, wanted: DataFrame) -> DataFrame:
+    """Read the objects named by ``wanted`` (``bucket, name``) from a store, on the executors.
+
+    Each task stats and reads its objects directly by path, so the cost
+    follows the number of named objects, not the size of the store, and no
+    listing is needed.  Objects that do not exist are skipped; zero-byte
+    objects are returned with empty content.
+    """
+    schema = "bucket string, name string, size long, updated timestamp, content binary"
+
+    def fetch(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        from strainline.sinks import storage
+
+        for pdf in batches:
+            out = []
+            for bucket, name in zip(pdf["bucket"], pdf["name"]):
+                fs, path = storage.resolve(storage.join(root, bucket, name))
+                info = fs.get_file_info(path)
+                if info.type != pafs.FileType.File:
+                    continue
+                with fs.open_input_stream(path) as f:
+                    content = f.read()
+                updated = pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC")
+                out.append((bucket, name, len(content), updated, content))
+            yield pd.DataFrame(out, columns=["bucket", "name", "size", "updated", "content"])
+
+    return wanted.select("bucket", "name").mapInPandas(fetch, schema)
+
+
 def _bucket_folders(root: str) -> list[str]:
     from pyarrow import fs as pafs
 
