@@ -9,6 +9,8 @@ lineage short and lets a lost executor be recovered from the last round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ def sigma_clip(
     drops every value with ``|x - mean| > k * sd``; a group stops when a pass
     drops nothing or fewer than ``min_values`` remain.  Returns one row per
     group that started with at least ``min_values`` values.
+
+    Each round settles the groups whose pass dropped nothing (their round
+    statistics are final) and carries forward only the rows of groups that
+    changed, so later rounds touch only what can still change.
     """
     ensure_checkpoint_dir(results.sparkSession)
     keys = ["pellet_id", "direction"]
@@ -39,27 +45,36 @@ def sigma_clip(
         F.col("n_initial") >= min_values
     ).checkpoint()
     alive = values.join(initial.select(*keys), keys, "left_semi").checkpoint()
-    removals = None
+    settled = []
+    removals = []
     for _ in range(max_rounds):
         stats = alive.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"), F.avg("x").alias("_mean"), F.stddev_samp("x").alias("_sd")
-        )
+            F.count(F.lit(1)).alias("n_final"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd")
+        ).checkpoint()
         judged = alive.join(stats, keys).withColumn(
             "_out",
-            (F.col("_n") >= min_values) & (F.abs(F.col("x") - F.col("_mean")) > k * F.col("_sd")),
+            (F.col("n_final") >= min_values) & (F.abs(F.col("x") - F.col("mean")) > k * F.col("sd")),
         )
-        removed = judged.filter("_out").groupBy(*keys).agg(F.lit(1).alias("passes")).checkpoint()
+        removed = judged.filter("_out").select(*keys).distinct().checkpoint()
+        settled.append(stats.join(removed, keys, "left_anti").checkpoint())
         if removed.isEmpty():
+            alive = None
             break
-        removals = removed if removals is None else removals.unionByName(removed)
-        alive = judged.filter(~F.col("_out")).select(*keys, "x").checkpoint()
-    final = alive.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_final"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd")
-    )
-    if removals is None:
-        passes = initial.select(*keys, F.lit(0).alias("iterations"))
+        removals.append(removed.withColumn("passes", F.lit(1)))
+        alive = judged.filter(~F.col("_out")).join(removed, keys, "left_semi").select(*keys, "x").checkpoint()
+    if alive is not None:
+        settled.append(
+            alive.groupBy(*keys).agg(
+                F.count(F.lit(1)).alias("n_final"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd")
+            )
+        )
+    final = reduce(DataFrame.unionByName, settled)
+    if removals:
+        passes = reduce(DataFrame.unionByName, removals).groupBy(*keys).agg(
+            F.sum("passes").cast("int").alias("iterations")
+        )
     else:
-        passes = removals.groupBy(*keys).agg(F.sum("passes").cast("int").alias("iterations"))
+        passes = initial.select(*keys, F.lit(0).alias("iterations"))
     return (
         initial.join(final, keys)
         .join(passes, keys, "left")
