@@ -94,8 +94,10 @@ def lineage_components(results: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
     The graph is bipartite (pellet -- extrusion).  Labels start as the pellet
     id on pellets and propagate as minimums across edges, pellets to
-    extrusions and back, until no label changes; each component ends up
-    labelled by its smallest pellet id.
+    extrusions and back, and each pellet then also takes its label's own
+    label (pointer jumping), until no label changes; each component ends up
+    labelled by its smallest pellet id.  Every label is a pellet of the same
+    component, so jumping never crosses components.
     """
     ensure_checkpoint_dir(results.sparkSession)
     p = tf.strip_edges(F.col("pellet_id"))
@@ -110,10 +112,17 @@ def lineage_components(results: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     for _ in range(max_rounds):
         ext = edges.join(labels, "p").groupBy("e").agg(F.min("label").alias("label"))
         back = edges.join(ext, "e").groupBy("p").agg(F.min("label").alias("new"))
-        updated = labels.join(back, "p", "left").select(
+        stepped = labels.join(back, "p", "left").select(
             "p",
-            F.least("label", F.coalesce("new", "label")).alias("label"),
-            F.coalesce(F.col("new") < F.col("label"), F.lit(False)).alias("_changed"),
+            "label",
+            F.least("label", F.coalesce("new", "label")).alias("_next"),
+        )
+        # Pointer jumping: a pellet also takes its label's label, halving chains.
+        hop = stepped.select(F.col("p").alias("_next"), F.col("_next").alias("_hop"))
+        updated = stepped.join(hop, "_next", "left").select(
+            "p",
+            F.least("_next", F.coalesce("_hop", "_next")).alias("label"),
+            (F.least("_next", F.coalesce("_hop", "_next")) < F.col("label")).alias("_changed"),
         ).checkpoint()
         settled = updated.filter(F.col("_changed")).isEmpty()
         labels = updated.select("p", "label")
