@@ -200,3 +200,21 @@ def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     folders = read_table(spark, tables_dir, "watch_folders")
     return store.duplicate_content_groups(rp.scan_reports(listing, folders))
 
+
+
+def footer_disagreement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted report: how many printed footer statistics disagree with its rows.
+
+    Only comparisons where both the printed and the recomputed value exist
+    are counted; a report whose footer was exported before its last rows
+    (a stale footer) shows a high ``disagreeing`` share.
+    """
+    checks = verify_footer_statistics(spark, tables_dir).filter(
+        F.col("footer_value").isNotNull() & F.col("computed_value").isNotNull()
+    )
+    return checks.groupBy("bucket", "source_file").agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(~F.col("agrees")).alias("disagreeing"),
+        (F.count_if(~F.col("agrees")) / F.count(F.lit(1))).alias("disagreeing_share"),
+        F.max(F.abs(F.col("footer_value") - F.col("computed_value"))).alias("max_abs_difference"),
+    )
