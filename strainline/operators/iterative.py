@@ -56,7 +56,7 @@ def sigma_clip(
             (F.col("n_final") >= min_values) & (F.abs(F.col("x") - F.col("mean")) > k * F.col("sd")),
         )
         removed = judged.filter("_out").select(*keys).distinct().checkpoint()
-        settled.append(stats.join(removed, keys, "left_anti").checkpoint())
+        settled.append(stats.join(removed, keys, "left_anti"))
         if removed.isEmpty():
             alive = None
             break
