@@ -44,3 +44,22 @@ def test_delivery_lag_quantiles_within_rank_tolerance(spark, data_dir):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, abs_tol=1e-9)]
             assert ranks and min(abs(k - exact) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_folder_match_same_without_broadcast(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from strainline.sources import folders as fl
+
+    tables = os.path.join(data_dir, "odd")
+    listing = spark.read.parquet(os.path.join(tables, "report_files.parquet")).select("bucket", "name")
+    folders = spark.read.parquet(os.path.join(tables, "watch_folders.parquet"))
+
+    def matched(limit):
+        df = fl.attach_folders(listing, folders, how="left", max_broadcast=limit)
+        return sorted(
+            (r.bucket, r.name, r.fid)
+            for r in df.select("bucket", "name", fl.first_folder(F.col("name"))["folder_id"].alias("fid")).collect()
+        )
+
+    assert matched(0) == matched(10_000)
