@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,6 +43,18 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new table under the checkpoint root, and read from there.
+
+    Cuts the lineage like ``checkpoint()``.  As the result is a plain scan of
+    known size, a later join can broadcast it while it is small and can split
+    its hot keys when it is not.
+    """
+    path = _join(checkpoint_root(df.sparkSession), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
