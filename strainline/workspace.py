@@ -11,9 +11,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Where the tables that ``staged`` returned are written.
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set first if a local session has none."""
@@ -52,7 +56,15 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = _join(checkpoint_root(df.sparkSession), f"{purpose}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _staged_paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``staged`` returned; nothing may read it any more."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_staged_paths.pop(table))
+    path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def _join(root: str, name: str) -> str:
