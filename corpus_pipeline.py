@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept.  ``run`` writes
 every stage's result as a table in the shared checkpoint folder and reads it
-back, so a lost executor never repeats an earlier stage.
+back, so a lost executor never repeats an earlier stage; a table is deleted when
+the next one is complete.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strainline.llm import benchmark_index, mixing, quality_ratio, shards, simhash
 from strainline.llm.queries import SHARDS
 from strainline.sources.tables import read_table
-from strainline.workspace import staged
+from strainline.workspace import discard, staged
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,7 +53,9 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of a tables folder."""
-    docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, tables_dir), name)
-    return docs
+    kept = read_table(spark, tables_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES):
+        before, kept = kept, staged(stage(spark, kept, tables_dir), name)
+        if number:
+            discard(before)
+    return kept

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from strainline.llm.rows import numbered
 from strainline.llm.texts import ALNUM, blocks
-from strainline.workspace import staged
+from strainline.workspace import discard, staged
 
 WINDOW_WORDS = 10
 #: Most bytes of benchmark text that are sent to the tasks at once.
@@ -222,7 +222,8 @@ def segment_matches(
 def without_benchmark(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no window of a benchmark item."""
     rows, number = numbered(docs)
-    found = search(build_index(rows, number, text), items)
-    return rows.join(
-        found.filter("n_hit > 0").select(F.col("key").alias(number)), number, "left_anti"
-    ).drop(number)
+    index = build_index(rows, number, text)
+    found = search(index, items).filter("n_hit > 0")
+    hit = staged(found.select(F.col("key").alias(number)), "contaminated")
+    discard(index)
+    return rows.join(hit, number, "left_anti").drop(number)
