@@ -1,7 +1,7 @@
 """Whole texts as byte arrays: words, lines and their hashes without a loop per word.
 
 An Arrow string column already holds its texts end to end as UTF-8.  ``blocks``
-hands them out in pieces of a few megabytes (a longer text is a piece of its
+hands them out in pieces of about a megabyte (a longer text is a piece of its
 own, never cut), and everything else here works on one piece with numpy, so a
 task's memory depends on its longest text and not on its number of rows.
 """
@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 #: Bytes that separate words: space and the control characters tab to carriage return.
