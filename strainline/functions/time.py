@@ -10,12 +10,12 @@ _HOUR_MICROS = 3_600_000_000
 
 def utc_wall_time(ts: Column) -> Column:
     """An instant (``timestamp``) as its UTC wall-clock time (``timestamp_ntz``)."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")))
 
 
 def ntz_as_utc(wall: Column) -> Column:
     """A zone-less wall-clock time read as UTC, as an instant."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), wall))
 
 
 def utc_month(ts: Column) -> Column:

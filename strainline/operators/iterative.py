@@ -1,10 +1,10 @@
 """Iterative jobs: sigma clipping and connected material lineages.
 
-Both loop over DataFrames until a fixed point.  Each round is an aggregate
+Both loop over DataFrames until nothing changes.  Each round is an aggregate
 and a join, so a large group is combined map-side and split by adaptive skew
-handling instead of being held by one task.  Every round's state is written
-with ``checkpoint()`` to the session's checkpoint folder, which keeps the
-lineage short and lets a lost executor be recovered from the last round.
+handling instead of being held by one task.  Every round's state is written to
+the session's checkpoint folder, which keeps the lineage short and lets a lost
+executor be recovered from the last round.
 """
 
 from __future__ import annotations
@@ -17,24 +17,23 @@ from pyspark.sql import functions as F
 from strainline.functions import text as tf
 from strainline.functions.numbers import is_finite
 from strainline.operators.properties import with_direction
-from strainline.workspace import ensure_checkpoint_dir
+from strainline.operators.components import connected_components
+from strainline.workspace import ensure_checkpoint_dir, staged
 
-MAX_ROUNDS = 1000
 
-
-def sigma_clip(
-    results: DataFrame, k: float = 3.0, min_values: int = 3, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def sigma_clip(results: DataFrame, k: float = 3.0, min_values: int = 3) -> DataFrame:
     """Repeatedly drop max-stress values beyond ``k`` sample sds per pellet and direction.
 
     A pass over a group recomputes mean and sd of its remaining values and
     drops every value with ``|x - mean| > k * sd``; a group stops when a pass
-    drops nothing or fewer than ``min_values`` remain.  Returns one row per
-    group that started with at least ``min_values`` values.
+    drops nothing or fewer than ``min_values`` remain.  Equal values are never
+    dropped, whatever rounding makes of their mean.  Returns one row per group
+    that started with at least ``min_values`` values.
 
     Each round settles the groups whose pass dropped nothing (their round
     statistics are final) and carries forward only the rows of groups that
-    changed, so later rounds touch only what can still change.
+    changed.  As each round drops a value of every group it carries forward,
+    the rounds come to an end.
     """
     ensure_checkpoint_dir(results.sparkSession)
     keys = ["pellet_id", "direction"]
@@ -47,27 +46,23 @@ def sigma_clip(
     alive = values.join(initial.select(*keys), keys, "left_semi").checkpoint()
     settled = []
     removals = []
-    for _ in range(max_rounds):
+    while True:
         stats = alive.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n_final"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd")
+            F.count(F.lit(1)).alias("n_final"),
+            F.avg("x").alias("mean"),
+            F.stddev_samp("x").alias("sd"),
+            (F.min("x") < F.max("x")).alias("_differ"),
         ).checkpoint()
         judged = alive.join(stats, keys).withColumn(
             "_out",
-            (F.col("n_final") >= min_values) & (F.abs(F.col("x") - F.col("mean")) > k * F.col("sd")),
+            F.col("_differ") & (F.col("n_final") >= min_values) & (F.abs(F.col("x") - F.col("mean")) > k * F.col("sd")),
         )
         removed = judged.filter("_out").select(*keys).distinct().checkpoint()
-        settled.append(stats.join(removed, keys, "left_anti"))
+        settled.append(stats.drop("_differ").join(removed, keys, "left_anti"))
         if removed.isEmpty():
-            alive = None
             break
         removals.append(removed.withColumn("passes", F.lit(1)))
         alive = judged.filter(~F.col("_out")).join(removed, keys, "left_semi").select(*keys, "x").checkpoint()
-    if alive is not None:
-        settled.append(
-            alive.groupBy(*keys).agg(
-                F.count(F.lit(1)).alias("n_final"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd")
-            )
-        )
     final = reduce(DataFrame.unionByName, settled)
     if removals:
         passes = reduce(DataFrame.unionByName, removals).groupBy(*keys).agg(
@@ -89,46 +84,20 @@ def sigma_clip(
     )
 
 
-def lineage_components(results: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def lineage_components(results: DataFrame) -> DataFrame:
     """Pellets and extrusions linked by shared specimens, as connected components.
 
-    The graph is bipartite (pellet -- extrusion).  Labels start as the pellet
-    id on pellets and propagate as minimums across edges, pellets to
-    extrusions and back, and each pellet then also takes its label's own
-    label (pointer jumping), until no label changes; each component ends up
-    labelled by its smallest pellet id.  Every label is a pellet of the same
-    component, so jumping never crosses components.
+    The graph is bipartite (pellet -- extrusion); each component is named after
+    its smallest pellet id.
     """
-    ensure_checkpoint_dir(results.sparkSession)
     p = tf.strip_edges(F.col("pellet_id"))
     e = tf.strip_edges(F.col("extrusion_id"))
-    edges = (
-        results.select(p.alias("p"), e.alias("e"))
-        .filter((F.col("p") != "") & (F.col("e") != ""))
-        .distinct()
-        .checkpoint()
-    )
-    labels = edges.select("p").distinct().withColumn("label", F.col("p")).checkpoint()
-    for _ in range(max_rounds):
-        ext = edges.join(labels, "p").groupBy("e").agg(F.min("label").alias("label"))
-        back = edges.join(ext, "e").groupBy("p").agg(F.min("label").alias("new"))
-        stepped = labels.join(back, "p", "left").select(
-            "p",
-            "label",
-            F.least("label", F.coalesce("new", "label")).alias("_next"),
-        )
-        # Pointer jumping: a pellet also takes its label's label, halving chains.
-        hop = stepped.select(F.col("p").alias("_next"), F.col("_next").alias("_hop"))
-        updated = stepped.join(hop, "_next", "left").select(
-            "p",
-            F.least("_next", F.coalesce("_hop", "_next")).alias("label"),
-            (F.least("_next", F.coalesce("_hop", "_next")) < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        settled = updated.filter(F.col("_changed")).isEmpty()
-        labels = updated.select("p", "label")
-        if settled:
-            break
-    ext = edges.join(labels, "p").groupBy("e").agg(F.min("label").alias("label"))
+    named = results.select(p.alias("p"), e.alias("e")).filter((F.col("p") != "") & (F.col("e") != ""))
+    # The leading digit keeps both kinds of id apart and sorts pellets first.
+    nodes = staged(
+        connected_components(named.select(F.concat(F.lit("0"), "p"), F.concat(F.lit("1"), "e"))), "lineages"
+    ).select(F.left("node", F.lit(1)).alias("kind"), F.expr("substr(node, 2)").alias("p"), F.expr("substr(component, 2)").alias("label"))
+    labels, ext = nodes.filter("kind = '0'"), nodes.filter("kind = '1'")
     sizes_p = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_pellets"))
     sizes_e = ext.groupBy("label").agg(F.count(F.lit(1)).alias("component_extrusions"))
     return (

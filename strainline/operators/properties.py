@@ -89,9 +89,17 @@ def operator_daily_counts(results: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("specimens"), F.count_distinct("source_file").alias("files"))
 
 
+#: Humidity readings from here on, in either direction, belong to no band.
+MAX_BAND = 2_000_000_000
+
+
 def humidity_bands(results: DataFrame, width: int = 10) -> DataFrame:
-    """Strength and elongation per relative-humidity band of ``width`` points."""
-    df = results.filter(is_finite(F.col("relative_humidity_pct")))
+    """Strength and elongation per relative-humidity band of ``width`` points.
+
+    Readings too large for an integer band are instrument faults and left out.
+    """
+    humidity = F.col("relative_humidity_pct")
+    df = results.filter(is_finite(humidity) & (F.abs(humidity) < MAX_BAND))
     band = (F.floor(F.col("relative_humidity_pct") / width) * width).cast("int")
     stress = F.when(is_finite(F.col("max_stress_mpa")), F.col("max_stress_mpa"))
     brk = F.when(is_finite(F.col("break_pct")), F.col("break_pct"))

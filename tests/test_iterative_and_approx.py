@@ -7,6 +7,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from strainline.operators import iterative, properties
+from strainline.operators.components import connected_components
 from strainline.operators.sessions import sessionize
 from strainline.plans import results_reports as rr
 from strainline.operators import results
@@ -162,3 +163,23 @@ def test_distinct_pellets_within_five_percent(spark, data_dir):
     for m, (rows, p) in exact.items():
         assert got[m].rows == rows
         assert abs(got[m].pellets - p) <= 0.05 * p
+
+
+def test_long_chain_is_one_component(spark):
+    ids = spark.range(3000).select((F.col("id") * 7 % 3000).alias("p"), ((F.col("id") + 1) * 7 % 3000).alias("q"))
+    links = ids.filter("q != 0").select(F.format_string("%04d", "p").alias("a"), F.format_string("%04d", "q").alias("b"))
+    found = connected_components(links)
+    assert found.count() == 3000 and [r.component for r in found.select("component").distinct().collect()] == ["0000"]
+
+
+def test_components_ignore_nulls_and_keep_lone_nodes(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (5, 5), (None, 3), (4, None), (2, 9), (2, 9)], "x int, y int")
+    assert sorted(map(tuple, connected_components(links).collect())) == [(1, 1), (2, 1), (5, 5), (9, 1)]
+    assert connected_components(links.limit(0)).count() == 0
+
+
+def test_groups_of_equal_values_keep_their_row(spark):
+    # Their mean is off by one rounding step, so every value lies beyond zero deviations.
+    rows = [("P1", "MD", 0.1)] * 3 + [("P2", "MD", 20.1)] * 7
+    clipped = iterative.sigma_clip(spark.createDataFrame(rows, "pellet_id string, test_direction string, max_stress_mpa double"))
+    assert sorted((r.pellet_id, r.n_final, r.iterations) for r in clipped.collect()) == [("P1", 3, 0), ("P2", 7, 0)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from strainline.layout import RESULT_COLUMNS, RESULT_SCHEMA
 from strainline.plans import extraction as ex
 from strainline.sinks.results_table import ResultsTable
-from strainline.sinks.routing import execute_moves
+from strainline.sinks.routing import ARRIVING, execute_moves, settled
 
 
 def _rows(spark, n, source="a.csv"):
@@ -77,3 +77,56 @@ def test_extraction_plan_has_no_shuffle_or_python(spark, sf001):
     # The only shuffle groups the small folder table before it is broadcast.
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastHashJoin" in plan
+
+
+def _store(files):
+    """A store made up for a test: {name: content} in bucket b, and each file's manifest values."""
+    root = tempfile.mkdtemp(prefix="store-")
+    for name, content in files.items():
+        path = os.path.join(root, "b", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(content)
+        os.utime(path, (1_700_000_000, 1_700_000_000))
+    return root
+
+
+def _moves(spark, *moves):
+    return spark.createDataFrame(
+        [("b", source, target, size) for source, target, size in moves],
+        "bucket string, source_file string, moved_to string, size long",
+    ).withColumn("updated", F.timestamp_seconds(F.lit(1_700_000_000)))
+
+
+def _read(root, name):
+    with open(os.path.join(root, "b", name), "rb") as f:
+        return f.read()
+
+
+def test_destination_that_is_another_source_loses_nothing(spark):
+    root = _store({"in/x.csv": b"new", "in/done/x.csv": b"rejected"})
+    manifest = _moves(spark, ("in/x.csv", "in/done/x.csv", 3), ("in/done/x.csv", "in/bad/x.csv", 8))
+    assert all(r.moved for r in execute_moves(manifest, root).collect())
+    assert _read(root, "in/done/x.csv") == b"new" and _read(root, "in/bad/x.csv") == b"rejected"
+    assert not os.path.exists(os.path.join(root, "b", "in/x.csv"))
+
+
+def test_failed_copy_keeps_the_source_and_is_tried_again(spark):
+    root = _store({"in/x.csv": b"new", "done/x.csv": b"old"})
+    blocker = os.path.join(root, "b", "done", "x.csv" + ARRIVING)
+    os.makedirs(os.path.join(blocker, "full"))  # no file can be written under this name
+    manifest = _moves(spark, ("in/x.csv", "done/x.csv", 3))
+    failed = execute_moves(manifest, root)
+    assert not failed.first().moved and not settled(failed)
+    assert _read(root, "in/x.csv") == b"new" and _read(root, "done/x.csv") == b"old"
+    os.rmdir(os.path.join(blocker, "full"))
+    os.rmdir(blocker)
+    again = execute_moves(manifest, root)
+    assert again.first().moved and settled(again) and _read(root, "done/x.csv") == b"new"
+
+
+def test_upload_of_equal_size_within_a_second_is_left_alone(spark):
+    root = _store({"in/x.csv": b"two"})
+    os.utime(os.path.join(root, "b", "in/x.csv"), (1_700_000_000.5, 1_700_000_000.5))
+    assert not execute_moves(_moves(spark, ("in/x.csv", "done/x.csv", 3)), root).first().moved
+    assert _read(root, "in/x.csv") == b"two"
