@@ -1,20 +1,23 @@
 """The specimen results table: append-only loads, atomic whole-table replacement.
 
-The table is a folder of numbered versions plus a ``_CURRENT`` pointer naming
+The table is a folder of versions plus a ``_CURRENT`` pointer naming
 the live one.  Inside a version, every load is its own ``load=<id>``
 partition, a column kept out of the eighteen-column view.  Writing a load
 overwrites only that partition, so a job that is retried or a stream batch
 that is replayed rewrites its own rows instead of appending them twice.  A
 replacement (after cleaning or a merge) is written as a new version and made
 live by rewriting the pointer, so readers see the old table or the new one.
+Loads added to the old version while the new one is written are carried over.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strainline.layout import RESULT_COLUMNS, RESULT_SCHEMA
 from strainline.sinks import storage
@@ -48,7 +51,8 @@ class ResultsTable:
         if version is None:
             empty = spark.createDataFrame([], RESULT_SCHEMA).withColumn(LOAD, F.lit(None).cast("string"))
             return empty.select(*cols)
-        df = spark.read.option("basePath", self._path(version)).parquet(self._path(version))
+        schema = StructType([*RESULT_SCHEMA.fields, StructField(LOAD, StringType())])
+        df = spark.read.schema(schema).option("basePath", self._path(version)).parquet(self._path(version))
         return df.select(*[F.col(c).cast(RESULT_SCHEMA[c].dataType) if c != LOAD else F.col(c).cast("string") for c in cols])
 
     def write_load(self, rows: DataFrame, load_id: str) -> None:
@@ -74,11 +78,25 @@ class ResultsTable:
         the whole table becomes one load.
         """
         version = self.current_version()
-        number = int(version.split("-")[1]) + 1 if version else 1
-        new = f"v-{number:06d}"
+        before = self._loads(version)
+        new = "v-" + uuid.uuid4().hex[:12]
         self._write(rows, new_load_id(), new, overwrite=False)
+        late = self._loads(version) - before
+        if late:
+            added = self.read(rows.sparkSession, with_load=True).filter(F.col(LOAD).isin(*late))
+            self._write(added, new_load_id(), new, overwrite=True)
+        if self.current_version() != version:
+            raise RuntimeError("the results table was replaced by another job meanwhile; run this one again")
         storage.write_text_atomic(self._pointer(), new)
 
+    def _loads(self, version: str | None) -> set[str]:
+        """The loads that a version holds."""
+        if version is None:
+            return set()
+        fs, path = storage.resolve(self._path(version))
+        found = fs.get_file_info(pafs.FileSelector(path, recursive=False, allow_not_found=True))
+        return {info.base_name.removeprefix(f"{LOAD}=") for info in found if info.base_name.startswith(f"{LOAD}=")}
+
     def _write(self, rows: DataFrame, load_id: str, version: str, overwrite: bool) -> None:
         load = F.col(LOAD) if LOAD in rows.columns else F.lit(load_id)
         out = rows.select(*RESULT_COLUMNS, load.alias(LOAD))

@@ -36,6 +36,29 @@ def test_replace_switches_versions_whole(spark):
     assert table.read(spark).columns == RESULT_COLUMNS
 
 
+def test_load_added_during_a_replacement_survives(spark, monkeypatch):
+    table = ResultsTable(tempfile.mkdtemp(prefix="results-"))
+    table.append(_rows(spark, 4))
+    write = table._write
+
+    def write_while_another_job_appends(rows, load_id, version, overwrite):
+        write(rows, load_id, version, overwrite)
+        if not overwrite:
+            write(_rows(spark, 3, "late.csv"), "late", table.current_version(), True)
+
+    monkeypatch.setattr(table, "_write", write_while_another_job_appends)
+    table.replace(table.read(spark).filter(F.col("sample") < 2))
+    assert table.read(spark).count() == 5
+
+
+def test_empty_first_load_reads_as_no_rows(spark):
+    table = ResultsTable(tempfile.mkdtemp(prefix="results-"))
+    table.append(_rows(spark, 1).limit(0))
+    assert table.read(spark).count() == 0
+    table.append(_rows(spark, 2))
+    assert table.read(spark).count() == 2
+
+
 def test_newer_upload_at_pending_path_is_left_alone(spark):
     root = tempfile.mkdtemp(prefix="store-")
     os.makedirs(os.path.join(root, "b", "in"))
