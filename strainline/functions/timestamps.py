@@ -70,26 +70,27 @@ def strict_from_candidates(cand: Column, cell: Column) -> tuple[Column, Column]:
     return parsed, (cell != "") & parsed.isNull()
 
 
-def file_format(first: Column) -> Column:
+def _orders(day_first: bool) -> tuple[str, str, str]:
+    return (DAY_FIRST, MONTH_FIRST, ISO_ORDER) if day_first else (MONTH_FIRST, DAY_FIRST, ISO_ORDER)
+
+
+def file_format(first: Column, day_first: bool = False) -> Column:
     """Format code ``order:precision`` fitting a file's first non-blank cell.
 
-    Month-first wins over day-first, which wins over ISO; precision is the
-    cell's own, since a format with seconds never fits a cell without them.
-    NULL when no format fits.
+    Month-first wins over day-first (the other way round with ``day_first``),
+    which wins over ISO; precision is the cell's own, since a format with
+    seconds never fits a cell without them.  NULL when no format fits.
     """
-    p = first["precision"]
-    return (
-        F.when(first[MONTH_FIRST].isNotNull(), F.concat(F.lit(MONTH_FIRST + ":"), p))
-        .when(first[DAY_FIRST].isNotNull(), F.concat(F.lit(DAY_FIRST + ":"), p))
-        .when(first[ISO_ORDER].isNotNull(), F.concat(F.lit(ISO_ORDER + ":"), p))
+    return F.coalesce(
+        *[F.when(first[o].isNotNull(), F.concat(F.lit(o + ":"), first["precision"])) for o in _orders(day_first)]
     )
 
 
-def inferred_from_candidates(cand: Column, fmt: Column) -> Column:
+def inferred_from_candidates(cand: Column, fmt: Column, day_first: bool = False) -> Column:
     """A row's timestamp under its file's format; the first fitting one when none."""
     own = F.concat(F.lit(":"), cand["precision"])
     return (
-        F.when(fmt.isNull(), F.coalesce(cand[MONTH_FIRST], cand[DAY_FIRST], cand[ISO_ORDER]))
+        F.when(fmt.isNull(), F.coalesce(*[cand[o] for o in _orders(day_first)]))
         .when(fmt == F.concat(F.lit(MONTH_FIRST), own), cand[MONTH_FIRST])
         .when(fmt == F.concat(F.lit(DAY_FIRST), own), cand[DAY_FIRST])
         .when(fmt == F.concat(F.lit(ISO_ORDER), own), cand[ISO_ORDER])

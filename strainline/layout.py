@@ -71,6 +71,8 @@ class ReportLayout:
     title_lines: int = 1
     min_lines: int = 3
     measurements: tuple[str, ...] = field(default=MEASUREMENTS)
+    #: Whether inferred slash dates are tried day-first before month-first.
+    day_first: bool = False
 
     def spec(self, column: str) -> ColumnSpec:
         for c in self.columns:
@@ -91,6 +93,7 @@ class ReportLayout:
 
 
 DEFAULT_LAYOUT = ReportLayout()
+DAY_FIRST_LAYOUT = ReportLayout(day_first=True)
 
 # The results table: sixteen bound columns, then lineage.
 RESULT_COLUMNS = [c.column for c in DEFAULT_COLUMNS] + ["source_file", "processed_at"]

@@ -85,12 +85,12 @@ def typed(df: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
         "_typed", F.transform("bound_rows", lambda r: _typed_row(r, layout))
     ).withColumn(
         "ts_format",
-        tsf.file_format(tsf.candidates(F.get(first, 0)[ts_col])),
+        tsf.file_format(tsf.candidates(F.get(first, 0)[ts_col]), layout.day_first),
     )
 
     def finish(t: Column) -> Column:
         strict, bad = tsf.strict_from_candidates(t["ts_cand"], t["ts_text"])
-        inferred = tsf.inferred_from_candidates(t["ts_cand"], F.col("ts_format"))
+        inferred = tsf.inferred_from_candidates(t["ts_cand"], F.col("ts_format"), layout.day_first)
         return t.dropFields("ts_cand").withField("ts_strict", strict).withField(
             "ts_bad", bad
         ).withField("ts_inferred", inferred)

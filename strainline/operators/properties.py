@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from strainline.functions.numbers import is_finite
 from strainline.layout import MEASUREMENTS
 from strainline.operators.results import normalised_direction, normalised_operator
+from strainline.sources.folders import folders_of_names
 
 DIRECTIONS = ("MD", "TD")
 
@@ -44,6 +45,56 @@ def property_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def machine_bias(results: DataFrame, folders: DataFrame) -> DataFrame:
+    """How high each machine reads against the others on materials that several tested.
+
+    A material is a pellet and direction.  Values are added up per file before
+    files are tied to machines, so no hot pellet is joined row by row; a
+    material's list then has one entry per machine.
+    """
+    material = ["pellet_id", "direction", "measurement"]
+    long = with_direction(results).unpivot(
+        ["source_file", "pellet_id", "direction"], list(MEASUREMENTS), "measurement", "value"
+    )
+    per_file = (
+        long.filter(is_finite(F.col("value")))
+        .groupBy("source_file", *material)
+        .agg(F.count("value").alias("n"), F.sum("value").alias("total"))
+    )
+    machines = (
+        folders_of_names(results.select("source_file").distinct(), folders.select("watch_prefix", "machine"))
+        .groupBy("source_file")
+        .agg(F.min("machine").alias("machine"), F.max("machine").alias("_last"))
+        .filter("machine = _last")
+        .drop("_last")
+    )
+    means = (
+        per_file.join(machines, "source_file")
+        .groupBy("machine", *material)
+        .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean"))
+    )
+    tested = means.groupBy(*material).agg(F.sort_array(F.collect_list(F.struct("machine", "n", "mean"))).alias("all"))
+
+    def compared(m):
+        others = F.filter("all", lambda o: o["machine"] != m["machine"])
+        average = F.aggregate(others, F.lit(0.0), lambda s, o: s + o["mean"]) / F.size(others)
+        ratio = F.when(average != 0, m["mean"] / average)
+        return F.struct(m["machine"].alias("machine"), m["n"].alias("n"), ratio.alias("ratio"))
+
+    return (
+        tested.filter(F.size("all") > 1)
+        .select("measurement", F.inline(F.transform("all", compared)))
+        .filter(F.col("ratio").isNotNull())
+        .groupBy("machine", "measurement")
+        .agg(
+            F.count("ratio").alias("materials"),
+            F.sum("n").alias("specimens"),
+            F.avg("ratio").alias("mean_ratio"),
+            F.stddev_samp("ratio").alias("sd_ratio"),
+        )
+    )
+
+
 def direction_ratio(results: DataFrame) -> DataFrame:
     """Mean max stress along MD over TD, per extrusion having both."""
     df = with_direction(results).filter(is_finite(F.col("max_stress_mpa")))

@@ -13,6 +13,7 @@ from strainline.functions.text import base_name
 from strainline.functions.time import seconds_between, utc_hour_start
 from strainline.sources import folders as fl
 from strainline.sources.events import DELETE, EVENT_COLUMNS, FINALIZE, names_object
+from strainline.workspace import staged
 
 
 def scope_census(listing: DataFrame, folders: DataFrame) -> DataFrame:
@@ -47,12 +48,16 @@ def scope_census(listing: DataFrame, folders: DataFrame) -> DataFrame:
 def duplicate_content_groups(files: DataFrame) -> DataFrame:
     """Non-empty files whose bytes equal another file's, with their group's first member.
 
-    Files are grouped by SHA-256 and length of their content rather than by
-    the content itself, so only a short key is shuffled.
+    Only files whose size another file shares are read and hashed.  They are
+    grouped by SHA-256 and length of their content rather than by the content
+    itself, so only a short key is shuffled, and hashed once.
     """
-    keyed = files.filter(F.col("size") > 0).select(
+    sized = files.filter(F.col("size") > 0)
+    shared = sized.groupBy("size").agg(F.count(F.lit(1)).alias("_files")).filter("_files > 1").select("size")
+    keyed = sized.join(shared, "size", "left_semi").select(
         "bucket", "source_file", F.sha2("content", 256).alias("_h"), F.length("content").alias("_n")
     )
+    keyed = staged(keyed, "hashes")
     groups = (
         keyed.groupBy("_h", "_n")
         .agg(F.count(F.lit(1)).alias("group_size"), F.min(F.struct("bucket", "source_file")).alias("_first"))
@@ -69,14 +74,51 @@ def duplicate_content_groups(files: DataFrame) -> DataFrame:
 
 def destination_collisions(manifest: DataFrame) -> DataFrame:
     """Destinations that several files would be moved to; the last in name order survives."""
+    names = staged(manifest.select("bucket", "moved_to", "source_file"), "destinations")
+    shared = names.groupBy("bucket", "moved_to").agg(F.count(F.lit(1)).alias("n_sources")).filter("n_sources > 1")
     return (
-        manifest.groupBy("bucket", "moved_to")
-        .agg(F.count(F.lit(1)).alias("n_sources"), F.sort_array(F.collect_list("source_file")).alias("sources"))
-        .filter(F.col("n_sources") >= 2)
+        names.join(shared, ["bucket", "moved_to"])
+        .groupBy("bucket", "moved_to", "n_sources")
+        .agg(F.sort_array(F.collect_list("source_file")).alias("sources"))
+        .select("bucket", "moved_to", "n_sources", "sources")
         .withColumn("survivor", F.element_at("sources", -1))
     )
 
 
+def reconcile(listing: DataFrame, folders: DataFrame, results: DataFrame) -> DataFrame:
+    """Stored reports against loaded rows, per watch folder and base name.
+
+    A move keeps only these two, so they tie a report to its rows wherever it
+    lies now.  Both sides are counted apart and then added up, so a name with
+    many rows is never joined.
+    """
+    stored = scope_census(listing, folders).filter(
+        F.col("scope_class").isin("waiting", "processed", "failed") & fl.is_csv_name(F.col("name"))
+    )
+    keys = ["folder_id", "base_name"]
+    classes = ["waiting", "processed", "failed"]
+    files = stored.groupBy("folder_id", base_name(F.col("name")).alias("base_name")).agg(
+        *[F.count_if(F.col("scope_class") == c).alias(c) for c in classes], F.lit(0).cast("long").alias("loaded_rows")
+    )
+    loads = results.groupBy("source_file").agg(F.count(F.lit(1)).alias("loaded_rows"))
+    rows = fl.folders_of_names(loads, folders).select(
+        "folder_id",
+        base_name(F.col("source_file")).alias("base_name"),
+        *[F.lit(0).cast("long").alias(c) for c in classes],
+        "loaded_rows",
+    )
+    both = files.unionByName(rows).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in [*classes, "loaded_rows"]])
+    unloaded = F.col("loaded_rows") == 0
+    return both.withColumn(
+        "finding",
+        F.when((F.col("processed") > 0) & unloaded, "rows_missing")
+        .when((F.col("processed") > 0) | unloaded, "consistent")
+        .when(F.col("failed") > 0, "loaded_but_rejected")
+        .when(F.col("waiting") > 0, "loaded_but_waiting")
+        .otherwise("report_missing"),
+    )
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event id; redelivered copies are identical rows."""
     return events.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])

@@ -12,9 +12,11 @@ from strainline.operators import manifest as mf
 from strainline.operators import store
 from strainline.operators import structure as st
 from strainline.plans.extraction import parse_reports
+from strainline.sinks.manifest_store import ManifestStore, new_run_id
 from strainline.sources import folders as fl
 from strainline.sources import reports as rp
 from strainline.sources.tables import read_table
+from strainline.workspace import new_run_dir
 
 
 def parsed_reports(spark: SparkSession, tables_dir: str, scope: str = rp.BACKFILL) -> DataFrame:
@@ -35,8 +37,14 @@ def manifest_of(parsed: DataFrame) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every scanned file's backfill outcome, inserted rows and destination."""
-    return manifest_of(parsed_reports(spark, tables_dir)).select(*mf.MANIFEST_COLUMNS)
+    """Every scanned file's backfill outcome, inserted rows and destination.
+
+    The manifest is stored with each file's size and update time, which tell a
+    later run whether a file is still the one recorded, and is read from there.
+    """
+    manifests, run = ManifestStore(new_run_dir(spark, "manifest")), new_run_id()
+    manifests.write_files(run, manifest_of(parsed_reports(spark, tables_dir)))
+    return manifests.files(spark, run).select(*mf.MANIFEST_COLUMNS)
 
 
 def run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +64,7 @@ def failure_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def destination_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Destinations shared by several scanned reports once subfolders are flattened."""
-    return store.destination_collisions(file_manifest(spark, tables_dir))
+    return store.destination_collisions(manifest_of(parsed_reports(spark, tables_dir)))
 
 
 def recover_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:

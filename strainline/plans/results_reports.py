@@ -76,6 +76,43 @@ def pellet_property_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return properties.property_summary(_clean(spark, tables_dir))
 
 
+INSTRUMENT_BIAS_SQL = (
+    "WITH"
+    + _DEDUP_CTE
+    + """,
+machines AS (
+  SELECT s.source_file, min(f.machine) AS machine
+  FROM (SELECT DISTINCT source_file FROM dedup) s JOIN watch_folders f ON starts_with(s.source_file, f.watch_prefix)
+  GROUP BY s.source_file HAVING count(DISTINCT f.machine) = 1
+),
+u AS (
+  UNPIVOT (SELECT machine, pellet_id, direction, youngs_modulus_mpa, offset_yield_mpa, max_load_n,
+                  max_stress_mpa, break_pct, toughness_mpa
+           FROM dir JOIN machines USING (source_file) WHERE direction IN ('MD', 'TD'))
+  ON youngs_modulus_mpa, offset_yield_mpa, max_load_n, max_stress_mpa, break_pct, toughness_mpa
+  INTO NAME measurement VALUE value
+),
+m AS (
+  SELECT machine, pellet_id, direction, measurement, count(*) AS n, avg(value) AS mean
+  FROM u WHERE isfinite(value) GROUP BY ALL
+),
+r AS (
+  SELECT a.machine, a.measurement, a.n, a.mean / avg(b.mean) AS ratio
+  FROM m a JOIN m b ON a.pellet_id = b.pellet_id AND a.direction = b.direction
+    AND a.measurement = b.measurement AND a.machine <> b.machine
+  GROUP BY a.machine, a.pellet_id, a.direction, a.measurement, a.n, a.mean HAVING avg(b.mean) <> 0
+)
+SELECT machine, measurement, count(*) AS materials, sum(n)::BIGINT AS specimens,
+       avg(ratio) AS mean_ratio, stddev_samp(ratio) AS sd_ratio
+FROM r GROUP BY machine, measurement"""
+)
+
+
+def instrument_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which machine reads higher or lower than the others on the same materials?"""
+    return properties.machine_bias(_clean(spark, tables_dir), read_table(spark, tables_dir, "watch_folders"))
+
+
 EXTRUSION_DIRECTION_RATIO_SQL = (
     "WITH"
     + _DEDUP_CTE

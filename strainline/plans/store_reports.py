@@ -79,6 +79,11 @@ def loaded_but_waiting(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reconcile_store_and_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which archived reports have no rows, and which loaded rows have no accepted report?"""
+    return store.reconcile(*_tables(spark, tables_dir, "report_files", "watch_folders", "results_history"))
+
+
 FILTER_VALID_EVENTS_SQL = """
 SELECT event_id, event_type, bucket, name, generation, event_time, publish_time
 FROM arrival_events
@@ -152,3 +157,24 @@ SELECT r.bucket, r.name, r.updated, c.last_loaded_at, c.loaded_rows, r.updated >
 FROM report_files r JOIN watch_folders f ON r.bucket = f.bucket JOIN c ON c.source_file = r.name
 WHERE starts_with(r.name, f.watch_prefix) AND NOT starts_with(r.name, f.processed_prefix)
   AND NOT starts_with(r.name, f.failed_prefix) AND suffix(lower(r.name), '.csv')"""
+
+RECONCILE_STORE_AND_RESULTS_SQL = (
+    "WITH census AS ("
+    + SCOPE_CENSUS_SQL
+    + """),
+parts AS (
+  SELECT folder_id, regexp_extract(name, '[^/]*$') AS base_name, (scope_class = 'waiting')::INT AS w,
+         (scope_class = 'processed')::INT AS p, (scope_class = 'failed')::INT AS f, 0 AS l
+  FROM census WHERE scope_class IN ('waiting', 'processed', 'failed') AND suffix(lower(name), '.csv')
+  UNION ALL
+  SELECT folder_id, regexp_extract(source_file, '[^/]*$'), 0, 0, 0, 1
+  FROM results_history JOIN watch_folders ON starts_with(source_file, watch_prefix)
+)
+SELECT folder_id, base_name, sum(w)::BIGINT AS waiting, sum(p)::BIGINT AS processed, sum(f)::BIGINT AS failed,
+       sum(l)::BIGINT AS loaded_rows,
+       CASE WHEN sum(p) > 0 AND sum(l) = 0 THEN 'rows_missing'
+            WHEN sum(p) > 0 OR sum(l) = 0 THEN 'consistent'
+            WHEN sum(f) > 0 THEN 'loaded_but_rejected'
+            WHEN sum(w) > 0 THEN 'loaded_but_waiting' ELSE 'report_missing' END AS finding
+FROM parts GROUP BY folder_id, base_name"""
+)

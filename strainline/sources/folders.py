@@ -62,6 +62,18 @@ def attach_folders(
     )
 
 
+def folders_of_names(names: DataFrame, folders: DataFrame, name: str = "source_file") -> DataFrame:
+    """``names`` joined with every folder, of any bucket, whose watch prefix starts ``name``.
+
+    A name's leading text is cut at each length that a watch prefix has, so
+    that the join is an equality and needs no comparison of all pairs.
+    """
+    lengths = [r[0] for r in folders.select(F.length("watch_prefix")).distinct().collect()]
+    cuts = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length(name))
+    starts = F.transform(cuts, lambda n: F.substring(F.col(name), F.lit(1), n))
+    return names.withColumn("watch_prefix", F.explode(starts)).join(folders, "watch_prefix")
+
+
 def first_folder(name: Column, prefix_field: str = "watch_prefix") -> Column:
     """The most specific folder whose ``prefix_field`` starts ``name``, or NULL."""
     hits = F.filter(F.col("_folders"), lambda f: name.startswith(f[prefix_field]))

@@ -17,6 +17,7 @@ CASES = [
     (rr.stress_humidity_fit, rr.STRESS_HUMIDITY_FIT_SQL),
     (rr.top_pellets_by_tests, rr.TOP_PELLETS_BY_TESTS_SQL),
     (rr.repeated_loads, rr.REPEATED_LOADS_SQL),
+    (rr.instrument_bias, rr.INSTRUMENT_BIAS_SQL),
 ]
 
 

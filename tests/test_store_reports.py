@@ -13,6 +13,7 @@ CASES = [
     (sr.object_state_from_events, sr.OBJECT_STATE_FROM_EVENTS_SQL),
     (sr.unnotified_files, sr.UNNOTIFIED_FILES_SQL),
     (sr.loaded_but_waiting, sr.LOADED_BUT_WAITING_SQL),
+    (sr.reconcile_store_and_results, sr.RECONCILE_STORE_AND_RESULTS_SQL),
 ]
 
 
