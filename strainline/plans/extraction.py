@@ -31,25 +31,10 @@ def run_timestamp() -> Column:
     return F.lit(datetime.now(timezone.utc)).cast("timestamp")
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Spread files over at least the session's parallelism before parsing.
-
-    Parsing costs far more CPU per byte than reading, and a small listing
-    (one Parquet file with a few row groups) scans as fewer partitions than
-    there are cores.  Only then are the files redistributed; a large scan
-    already has more partitions than cores and is left without a shuffle.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
-
-
 def parse_reports(files: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Every structural stage, binding, typing and both verdicts, one row per file."""
     return (
-        spread(files)
-        .transform(st.structure, layout)
+        files.transform(st.structure, layout)
         .transform(cols.bind, layout)
         .transform(cols.typed, layout)
         .transform(val.verdicts, layout)
@@ -86,7 +71,7 @@ def specimens(
 
 
 def load_reports(spark: SparkSession, tables_dir: str, scope: str = rp.BACKFILL) -> DataFrame:
-    listing = read_table(spark, tables_dir, "report_files")
+    listing = rp.read_listing(spark, tables_dir)
     folders = read_table(spark, tables_dir, "watch_folders")
     return rp.scan_reports(listing, folders, scope)
 

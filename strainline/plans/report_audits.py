@@ -21,7 +21,7 @@ from strainline.workspace import new_run_dir
 
 def parsed_reports(spark: SparkSession, tables_dir: str, scope: str = rp.BACKFILL) -> DataFrame:
     """Scanned reports, parsed and judged, with their folder."""
-    listing = read_table(spark, tables_dir, "report_files")
+    listing = rp.read_listing(spark, tables_dir)
     folders = read_table(spark, tables_dir, "watch_folders")
     return parse_reports(rp.scan_reports(listing, folders, scope, keep_folder=True))
 
@@ -69,7 +69,7 @@ def destination_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recover_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files in failed folders re-checked under both timestamp rules."""
-    listing = read_table(spark, tables_dir, "report_files")
+    listing = rp.read_listing(spark, tables_dir)
     folders = read_table(spark, tables_dir, "watch_folders")
     df = fl.attach_folders(listing, folders).withColumn(
         "folder", fl.first_folder(F.col("name"), "failed_prefix")
@@ -87,7 +87,7 @@ def recover_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_footer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    listing = read_table(spark, tables_dir, "report_files")
+    listing = rp.read_listing(spark, tables_dir)
     folders = read_table(spark, tables_dir, "watch_folders")
     df = rp.scan_reports(listing, folders, rp.BACKFILL, keep_folder=True)
     df = df.transform(st.decode).transform(st.lines).transform(st.skip_title).transform(st.cells)
@@ -135,7 +135,7 @@ def verify_footer_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    listing = read_table(spark, tables_dir, "report_files")
+    listing = rp.read_listing(spark, tables_dir)
     folders = read_table(spark, tables_dir, "watch_folders")
     df = rp.scan_reports(listing, folders).transform(st.decode).transform(st.lines)
     return st.keep_where(df.transform(st.skip_title).transform(st.cells), ~F.col("malformed"))
@@ -204,7 +204,7 @@ def upload_to_test_delay(spark: SparkSession, tables_dir: str, late_hours: float
 
 def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scanned reports byte-identical to another scanned report."""
-    listing = read_table(spark, tables_dir, "report_files")
+    listing = rp.read_listing(spark, tables_dir)
     folders = read_table(spark, tables_dir, "watch_folders")
     return store.duplicate_content_groups(rp.scan_reports(listing, folders))
 

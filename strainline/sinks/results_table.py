@@ -106,3 +106,26 @@ class ResultsTable:
         else:
             writer = writer.mode("errorifexists")
         writer.parquet(self._path(version))
+
+
+class CatalogTable:
+    """A results table of the session's catalog, created by its first load.
+
+    Loads are partitions, as in :class:`ResultsTable`, so a repeated load
+    replaces its own rows.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self.name).select(*RESULT_COLUMNS)
+
+    def write_load(self, rows: DataFrame, load_id: str) -> None:
+        spark = rows.sparkSession
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RESULT_SCHEMA)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, {LOAD} string) USING parquet PARTITIONED BY ({LOAD})")
+        spark.sql(
+            f"INSERT OVERWRITE {self.name} PARTITION ({LOAD} = '{load_id}') SELECT * FROM {{rows}}",
+            rows=rows.select(*RESULT_COLUMNS),
+        )

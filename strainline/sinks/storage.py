@@ -7,6 +7,9 @@ files, and per-object copy and delete when reports are routed.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
 from pyarrow import fs as pafs
 
 
@@ -56,3 +59,22 @@ def write_text_atomic(uri: str, text: str) -> None:
 def make_dirs(uri: str) -> None:
     fs, path = resolve(uri)
     fs.create_dir(path, recursive=True)
+
+
+def entries(uri: str) -> Iterator[tuple[str, bool, int, int]]:
+    """(name, is a folder, size, update time in microseconds) of all that lies directly in a folder.
+
+    A local folder is read entry by entry; other filesystems answer with the
+    whole folder at once.  A folder that does not exist has no entries.
+    """
+    fs, path = resolve(uri)
+    if not isinstance(fs, pafs.LocalFileSystem):
+        for info in fs.get_file_info(pafs.FileSelector(path, allow_not_found=True)):
+            yield info.base_name, info.type == pafs.FileType.Directory, info.size or 0, (info.mtime_ns or 0) // 1000
+        return
+    if not os.path.isdir(path):
+        return
+    with os.scandir(path) as found:
+        for entry in found:
+            about = entry.stat()
+            yield entry.name, entry.is_dir(), about.st_size, about.st_mtime_ns // 1000

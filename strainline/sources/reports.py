@@ -1,20 +1,46 @@
 """Report listings: which stored objects are reports to ingest.
 
 A listing is one row per stored object: ``bucket``, ``name``, ``size``,
-``updated`` and the whole file as ``content``, which is what Spark's
-``binaryFile`` source yields for a folder tree (see :func:`read_store`).
+``updated`` and the whole file as ``content``.  A store laid out as
+``<root>/<bucket>/<object name>`` is read in two steps: :func:`list_objects`
+finds names without opening anything, and :func:`fetch_objects` reads the
+chosen ones.  Spark's ``binaryFile`` source would do both at once, but it
+skips empty files and names that start with an underscore or a dot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strainline.sinks import storage
 from strainline.sources import folders as fl
+from strainline.sources.tables import read_table
+from strainline.workspace import staged
 
 BACKFILL = "backfill"
 STREAM = "stream"
 
+#: Names listed, and bytes of content read, before a task passes them on.
+NAMES_AT_ONCE, BYTES_AT_ONCE = 10_000, 16 << 20
+#: Objects that one task opens, at most.
+OBJECTS_PER_TASK = 500
+
+
+def read_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing table, spread over the session's cores when its scan has fewer partitions.
+
+    Parsing costs far more CPU per byte than reading.  A large scan already
+    has more partitions than cores and is left without a shuffle.
+    """
+    listing, cores = read_table(spark, tables_dir, "report_files"), spark.sparkContext.defaultParallelism
+    return listing.repartition(cores) if listing.rdd.getNumPartitions() < cores else listing
+
 
 def scan_reports(
     listing: DataFrame, folders: DataFrame, scope: str = BACKFILL, keep_folder: bool = False
@@ -22,8 +48,8 @@ def scan_reports(
     """Reports under each watch prefix, subfolders included, named .csv in any case.
 
     ``scope="stream"`` also leaves out names under the folder's processed and
-    failed prefixes.  Returns ``folder_id, bucket, source_file, size, updated,
-    content`` (plus the ``folder`` struct when ``keep_folder``).
+    failed prefixes.  Returns ``folder_id, bucket, source_file, size, updated``,
+    ``content`` if the listing has it, and the ``folder`` struct when ``keep_folder``.
     """
     df = fl.attach_folders(listing, folders).withColumn(
         "folder", fl.first_folder(F.col("name"))
@@ -39,107 +65,72 @@ def scan_reports(
         F.col("name").alias("source_file"),
         "size",
         "updated",
-        "content",
+        *(["content"] if "content" in listing.columns else []),
     ]
     if keep_folder:
         cols.append("folder")
     return df.filter(cond).select(*cols)
 
 
-def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """List a store laid out as ``root/<bucket>/<object name>`` into a listing.
+def list_objects(spark: SparkSession, root: str, folders: DataFrame) -> DataFrame:
+    """``bucket, name, size, updated`` of every object under a watch prefix; none is opened.
 
-    Files are read whole with ``binaryFile``, subfolders included.  Its
-    ``path`` column is used (not the URL-encoded input-file names), so names
-    with spaces, plus or percent signs stay literal.  ``binaryFile`` yields no
-    row for a zero-byte file, so those are listed separately on the
-    executors, one task per bucket folder, and added with empty content.
+    The folder tree is walked level by level, each folder by a task of its
+    own, so wide trees are listed by the whole cluster.
     """
-    root_uri = _as_uri(root)
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root_uri)
-    rel = F.expr(f"substring(path, {len(root_uri) + 2})")
-    files = df.select(
-        F.substring_index(rel, "/", 1).alias("bucket"),
-        F.expr(f"substring(substring(path, {len(root_uri) + 2}), instr(substring(path, {len(root_uri) + 2}), '/') + 1)").alias("name"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("updated"),
-        "content",
-    )
-    return files.unionByName(_empty_files(spark, root))
+    schema = "bucket string, name string, is_folder boolean, size long, updated_us long"
+
+    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["bucket", "name", "is_folder", "size", "updated_us"]
+        for folder in (f for pdf in batches for f in pdf.itertuples(index=False)):
+            rows = []
+            for name, *about in storage.entries(storage.join(root, folder.bucket, folder.name)):
+                rows.append((folder.bucket, f"{folder.name}/{name}".lstrip("/"), *about))
+                if len(rows) == NAMES_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
+
+    parent = F.regexp_replace("watch_prefix", "/?[^/]*$", "")
+    level = folders.select("bucket", parent.alias("name")).distinct()
+    found = []
+    while not found or not level.isEmpty():
+        spread = level.repartition(spark.sparkContext.defaultParallelism, "bucket", "name")
+        found.append(staged(spread.mapInPandas(list_folders, schema), "listing"))
+        level = found[-1].filter("is_folder").select("bucket", "name")
+    # Nested watch folders are reached twice.
+    objects = reduce(DataFrame.unionByName, found).filter("not is_folder").dropDuplicates(["bucket", "name"])
+    return objects.select("bucket", "name", "size", F.timestamp_micros("updated_us").alias("updated"))
 
 
 def fetch_objects(root: str, wanted: DataFrame) -> DataFrame:
     """Read the objects named by ``wanted`` (``bucket, name``) from a store, on the executors.
 
-    Each task stats and reads its objects directly by path, so the cost
-    follows the number of named objects, not the size of the store, and no
-    listing is needed.  Objects that do not exist are skipped; zero-byte
-    objects are returned with empty content.
+    Tasks open their objects by path, so the cost follows the number of named
+    objects and not the size of the store.  ``wanted`` is counted first and
+    should be a stored table.  Objects that do not exist are skipped; empty
+    ones are returned with empty content.
     """
+    columns = ["bucket", "name", "size", "updated", "content"]
     schema = "bucket string, name string, size long, updated timestamp, content binary"
-
-    def fetch(batches):
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        from strainline.sinks import storage
-
-        for pdf in batches:
-            out = []
-            for bucket, name in zip(pdf["bucket"], pdf["name"]):
-                fs, path = storage.resolve(storage.join(root, bucket, name))
-                info = fs.get_file_info(path)
-                if info.type != pafs.FileType.File:
-                    continue
-                with fs.open_input_stream(path) as f:
-                    content = f.read()
-                updated = pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC")
-                out.append((bucket, name, len(content), updated, content))
-            yield pd.DataFrame(out, columns=["bucket", "name", "size", "updated", "content"])
-
-    return wanted.select("bucket", "name").mapInPandas(fetch, schema)
-
-
-def _bucket_folders(root: str) -> list[str]:
-    from pyarrow import fs as pafs
-
-    from strainline.sinks import storage
-
-    fs, path = storage.resolve(root)
-    infos = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
-    return sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory)
-
-
-def _empty_files(spark: SparkSession, root: str) -> DataFrame:
-    """Zero-byte objects of the store, listed per bucket folder on the executors."""
-    schema = "bucket string, name string, size long, updated timestamp, content binary"
-    buckets = _bucket_folders(root)
-    if not buckets:
-        return spark.createDataFrame([], schema)
-
-    def list_empty(batches):
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        from strainline.sinks import storage
-
-        for pdf in batches:
-            out = []
-            for bucket in pdf["bucket"]:
-                fs, base = storage.resolve(storage.join(root, bucket))
-                for info in fs.get_file_info(pafs.FileSelector(base, recursive=True)):
-                    if info.type == pafs.FileType.File and info.size == 0:
-                        name = info.path[len(base) + 1:]
-                        if not name.split("/")[-1].startswith((".", "_")):
-                            micros = info.mtime_ns // 1000
-                            out.append((bucket, name, 0, pd.Timestamp(micros, unit="us", tz="UTC"), b""))
-            yield pd.DataFrame(out, columns=["bucket", "name", "size", "updated", "content"])
-
-    names = spark.createDataFrame([(b,) for b in buckets], "bucket string").repartition(len(buckets))
-    return names.mapInPandas(list_empty, schema)
-
-
-def _as_uri(path: str) -> str:
-    if "://" in path or path.startswith("file:"):
-        return path.rstrip("/")
-    return "file:" + path.rstrip("/")
+    tasks = max(wanted.sparkSession.sparkContext.defaultParallelism, -(-wanted.count() // OBJECTS_PER_TASK))
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, held = [], 0
+        for bucket, name in (pair for pdf in batches for pair in zip(pdf["bucket"], pdf["name"])):
+            fs, path = storage.resolve(storage.join(root, bucket, name))
+            info = fs.get_file_info(path)
+            if info.type != pafs.FileType.File:
+                continue
+            with fs.open_input_stream(path) as f:
+                content = f.read()
+            updated = pd.Timestamp(info.mtime_ns // 1000, unit="us", tz="UTC")
+            rows.append((bucket, name, len(content), updated, content))
+            held += len(content)
+            if held > BYTES_AT_ONCE:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, held = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
+
+    return wanted.select("bucket", "name").repartition(tasks).mapInPandas(fetch, schema)
