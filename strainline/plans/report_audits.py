@@ -138,7 +138,8 @@ def _headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = rp.read_listing(spark, tables_dir)
     folders = read_table(spark, tables_dir, "watch_folders")
     df = rp.scan_reports(listing, folders).transform(st.decode).transform(st.lines)
-    return st.keep_where(df.transform(st.skip_title).transform(st.cells), ~F.col("malformed"))
+    df = df.transform(st.skip_title).transform(st.cells).select("bucket", "source_file", "header", "malformed")
+    return st.keep_where(df, ~F.col("malformed"))
 
 
 def header_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +210,6 @@ def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.duplicate_content_groups(rp.scan_reports(listing, folders))
 
 
-
 def footer_disagreement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted report: how many printed footer statistics disagree with its rows.
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from strainline.layout import RESULT_COLUMNS, RESULT_SCHEMA
 from strainline.plans import extraction as ex
-from strainline.sinks.results_table import ResultsTable
+from strainline.plans.ingestion import in_batches
+from strainline.sinks.results_table import CatalogTable, ResultsTable
 from strainline.sinks.routing import ARRIVING, execute_moves, settled
+from strainline.sources.reports import fetch_objects, list_objects
 
 
 def _rows(spark, n, source="a.csv"):
@@ -153,3 +155,26 @@ def test_upload_of_equal_size_within_a_second_is_left_alone(spark):
     os.utime(os.path.join(root, "b", "in/x.csv"), (1_700_000_000.5, 1_700_000_000.5))
     assert not execute_moves(_moves(spark, ("in/x.csv", "done/x.csv", 3)), root).first().moved
     assert _read(root, "in/x.csv") == b"two"
+
+
+def test_catalog_table_is_created_and_keeps_each_load_once(spark):
+    table = CatalogTable("tensile_specimens")
+    for load, n in (("l1", 5), ("l1", 4), ("l2", 2)):
+        table.write_load(_rows(spark, n), load)
+    assert table.read(spark).count() == 6 and table.read(spark).columns == RESULT_COLUMNS
+
+
+def test_only_names_under_watch_prefixes_are_listed_and_hidden_ones_count(spark):
+    root = _store({"in/_x.csv": b"a", "in/sub/.y.csv": b"", "in/z 1+2%.csv": b"abc", "other/never.csv": b"no"})
+    folders = spark.createDataFrame([("b", "in/"), ("b", "in/sub/")], "bucket string, watch_prefix string")
+    listed = list_objects(spark, root, folders)
+    assert {r.name: r.size for r in listed.collect()} == {"in/_x.csv": 1, "in/sub/.y.csv": 0, "in/z 1+2%.csv": 3}
+    read = fetch_objects(root, listed.union(listed.limit(1).withColumn("name", F.lit("in/gone.csv"))))
+    assert sorted(bytes(r.content) for r in read.collect()) == [b"", b"a", b"abc"]
+
+
+def test_batches_are_bounded_and_numbered_from_zero(spark):
+    files = spark.range(0, 1003, 1, 7).withColumnRenamed("id", "n")
+    sizes = {r.batch: r["count"] for r in in_batches(files, 100).groupBy("batch").count().collect()}
+    assert sizes == {**{n: 100 for n in range(10)}, 10: 3}
+    assert in_batches(files.limit(0), 100).count() == 0
