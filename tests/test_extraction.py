@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strainline.layout import RESULT_COLUMNS
+from strainline.layout import DAY_FIRST_LAYOUT
 from strainline.plans import extraction as ex
 from tests import plain_reports as plain
 
@@ -244,3 +245,12 @@ def test_every_reason_occurs_at_sf001(spark, data_dir):
     }
     assert {"too_short", "malformed_csv", "missing_sample_column", "footer_not_found", "no_data_rows",
             "non_integer_sample", "bad_timestamp", "missing_text_column", "no_valid_samples"} <= got
+
+
+@pytest.mark.parametrize(
+    "first, read",
+    [("03/04/2025 09:05:07", dt.datetime(2025, 4, 3, 9, 5, 7)), ("04/13/2025 09:05:07", dt.datetime(2025, 4, 13, 9, 5, 7))],
+)
+def test_day_first_layout_prefers_the_day(spark, first, read):
+    files = _files(spark, {"t.csv": _golden_with_times([first]).encode()})
+    assert ex.specimens(ex.parse_reports(files, DAY_FIRST_LAYOUT), "inferred").first().timestamp_start == read
