@@ -5,8 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strainline.layout import RESULT_COLUMNS
-from strainline.layout import DAY_FIRST_LAYOUT
+from strainline.layout import DAY_FIRST_LAYOUT, RESULT_COLUMNS
 from strainline.plans import extraction as ex
 from tests import plain_reports as plain
 
