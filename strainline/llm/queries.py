@@ -68,9 +68,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").filter(~held_out)
     model = toxicity.fit(docs, labels, "toxic")
     found = docs.select(
-        "doc_id", held_out.alias("held_out"), toxicity.toxic_clauses(F.col("text"), model.lexicon).alias("clauses")
+        "doc_id", "text", held_out.alias("held_out"), toxicity.toxic_clauses(F.col("text"), model.lexicon).alias("clauses")
     )
-    return found.withColumn("score", model.score(F.col("clauses"))).select(
+    return found.withColumn("score", model.score(F.col("text"), F.col("clauses"))).select(
         "doc_id", "held_out", "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"), "clauses"
     )
 

@@ -8,8 +8,9 @@ are composed into one machine with a single table of states, and a text's
 weight is the sum over its clauses.
 
 The words that are always known cover common cases in four languages.  More
-insults, each with a weight, are learned from labelled texts, and so is the
-curve that turns a text's weight into a probability.
+insults, each with a weight, are learned from labelled texts: whole words, and
+beginnings that stand for all inflected and compound words made from them.  So
+is the curve that turns a text's weight and length into a probability.
 """
 
 from __future__ import annotations
@@ -45,8 +46,11 @@ NEGATION_REACH = 3
 CLAUSE_ENDS = np.zeros(256, bool)
 CLAUSE_ENDS[list(b".!?;:\n")] = True
 
-#: A word counts as an insult from this many unlike toxic texts and this log-odds on.
-MIN_TEXTS, MIN_LOG_ODDS = 4, 2.5
+#: A word or beginning counts as an insult from this log-odds on, if that lies this many standard errors above 0.
+MIN_LOG_ODDS, MIN_ERRORS = 2.5, 3.0
+#: Letters in the beginnings of words that are learned.
+BEGINNINGS = range(5, 9)
+ANY_ENDING = "*"
 MAX_LEARNED = 10_000
 _WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -110,29 +114,42 @@ def clause_weight(kinds: list[int], weights: list[float]) -> float:
 
 
 class Lexicon:
-    """Word classes and weights by word hash."""
+    """Word classes and weights; a learned entry such as ``idiot*`` stands for all words that begin so.
+
+    A word takes its own entry, or else that of its longest known beginning.
+    """
 
     def __init__(self, learned: dict[str, float]):
         entries = {word: (INSULT, weight) for word, weight in learned.items()}
         entries |= {word: (kind, KNOWN_WEIGHT) for kind, words in WORDS.items() for word in words.split()}
         block = next(blocks(pa.array([" ".join(entries)])))
-        hashes = block.hashes(*block.spans(ALNUM[block.data]))
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.kinds = np.array([kind for kind, _ in entries.values()])[order]
-        self.weights = np.array([weight for _, weight in entries.values()])[order]
-
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        known = self.hashes[at] == hashes
-        return np.where(known, self.kinds[at], OTHER), np.where(known, self.weights[at], 0.0)
+        starts, ends = block.spans(ALNUM[block.data])
+        hashes, (kinds, weights) = block.hashes(starts, ends), map(np.array, zip(*entries.values()))
+        #: Bytes of a word that each table compares, 0 for all, with the table's hashes, classes and weights.
+        self.tables = []
+        reach = np.where([word.endswith(ANY_ENDING) for word in entries], ends - starts, 0)
+        for size in [0, *sorted(set(reach[reach > 0].tolist()), reverse=True)]:
+            chosen = np.flatnonzero(reach == size)
+            chosen = chosen[np.argsort(hashes[chosen])]
+            self.tables.append((size, hashes[chosen], kinds[chosen], weights[chosen]))
+
+    def look_up(self, block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class and weight of the word in each span."""
+        found, values = np.full(len(starts), OTHER), np.zeros(len(starts))
+        for size, hashes, kinds, weights in self.tables:
+            left = np.flatnonzero((found == OTHER) & (ends - starts >= size))
+            words = block.hashes(starts[left], starts[left] + size if size else ends[left])
+            at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
+            known = hashes[at] == words
+            found[left[known]], values[left[known]] = kinds[at[known]], weights[at[known]]
+        return found, values
 
     def clauses(self, block: Block) -> list[tuple[int, int, int, float]]:
         """Clauses with an insult or a threat: (text, first byte, end, weight)."""
         starts, ends = block.spans(ALNUM[block.data])
         if not len(starts):
             return []
-        kinds, weights = self.look_up(block.hashes(starts, ends))
+        kinds, weights = self.look_up(block, starts, ends)
         breaks = np.append(0, np.cumsum(CLAUSE_ENDS[block.data]))[starts]
         texts = block.text_of(starts)
         first = np.flatnonzero(np.append(True, (np.diff(breaks) != 0) | (np.diff(texts) != 0)))
@@ -167,41 +184,64 @@ def total_weight(clauses: Column) -> Column:
 
 
 def learned_insults(sample: DataFrame) -> dict[str, float]:
-    """Words that set toxic texts apart, with their log-odds, from rows (text, label).
+    """Words and beginnings that set toxic texts apart, with their log-odds, from rows (text, label).
 
-    Copies of a text count once, so that the words of one much-copied toxic
-    text do not pass for insults: texts are told apart by the smallest hash
-    among their words, which near copies share.
+    They must occur in two toxic texts that are unlike.  Copies of a text count
+    once, so that the words of one much-copied toxic text do not pass for
+    insults: texts are told apart by the smallest hash among their words, which
+    near copies share.  A word repeated within a text counts once too.
     """
     words = F.array_remove(F.array_distinct(F.split(F.lower("text"), _WORD_BREAK)), "")
-    texts = sample.select("label", words.alias("words")).filter(F.size("words") > 0).select(
-        "label", "words", F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("alike")
-    )
-    sizes = {row["label"]: row["n"] for row in texts.groupBy("label").agg(F.count_distinct("alike").alias("n")).collect()}
-    share = lambda n, label: (F.col(n) + 0.5) / (sizes.get(label, 0) + 1.0)
-    rows = (
+    alike = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
+    texts = sample.select("label", words.alias("words")).select("label", "words", alike.alias("alike"))
+    toxic_text = F.when(F.col("label") == 1, F.col("alike"))
+    counts = (
         texts.select("label", "alike", F.explode("words").alias("word"))
         .distinct()
         .groupBy("word")
-        .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
-        .filter(F.col("toxic") >= MIN_TEXTS)
-        .select("word", F.log(share("toxic", 1) / share("clean", 0)).alias("weight"))
-        .filter(F.col("weight") >= MIN_LOG_ODDS)
+        .agg(
+            F.count_if(F.col("label") == 1).alias("toxic"),
+            F.count_if(F.col("label") == 0).alias("clean"),
+            F.min(toxic_text).alias("first"),
+            F.max(toxic_text).alias("last"),
+        )
+    )
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
+    share = lambda label: (F.col(label) + 0.5) / ((total[label] or 0) + 1.0)
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    beginnings = [
+        F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(ANY_ENDING))) for n in BEGINNINGS
+    ]
+    rows = (
+        counts.withColumn("word", F.explode(F.array_compact(F.array("word", *beginnings))))
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .filter("first < last")
+        .select("word", F.log(share("toxic") / share("clean")).alias("weight"), error.alias("error"))
+        .filter((F.col("weight") >= MIN_LOG_ODDS) & (F.col("weight") >= MIN_ERRORS * F.col("error")))
         .orderBy(F.desc("weight"), "word")
         .limit(MAX_LEARNED)
     )
     return {row["word"]: row["weight"] for row in rows.collect()}
 
 
+def evidence(text: Column, clauses: Column) -> list[Column]:
+    """What a text's probability depends on: the weight of its clauses, and its length."""
+    return [F.log1p(total_weight(clauses)), F.log1p(F.coalesce(F.length(text), F.lit(0)) / 1000)]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: Lexicon
     base: float
-    slope: float
+    slopes: list[float]
 
-    def score(self, clauses: Column) -> Column:
+    def score(self, text: Column, clauses: Column) -> Column:
         """The probability that a text with these clauses is toxic."""
-        return 1 / (1 + F.exp(-(F.lit(self.base) + F.lit(self.slope) * F.log1p(total_weight(clauses)))))
+        log_odds = F.lit(self.base)
+        for slope, value in zip(self.slopes, evidence(text, clauses)):
+            log_odds += F.lit(slope) * value
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text") -> ToxicityModel:
@@ -214,17 +254,18 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", tex
     chosen = labelled_sample(labels, label, key)
     sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
     lexicon = Lexicon(learned_insults(sample))
-    rows = sample.select(total_weight(toxic_clauses(F.col("text"), lexicon)).alias("weight"), "label").toPandas()
-    return ToxicityModel(lexicon, *curve(np.log1p(rows["weight"].to_numpy(float)), rows["label"].to_numpy(float)))
+    weighed = sample.withColumn("clauses", toxic_clauses(F.col("text"), lexicon))
+    rows = weighed.select(*evidence(F.col("text"), F.col("clauses")), "label").toPandas().to_numpy(float)
+    return ToxicityModel(lexicon, *curve(rows[:, :-1], rows[:, -1]))
 
 
-def curve(x: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Base and slope of a logistic curve through the labels, drawn towards (-3, 3) when there are few."""
-    prior = np.array([-3.0, 3.0])
-    found, design = prior.copy(), np.stack([np.ones_like(x), x], axis=1)
+def curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, list[float]]:
+    """Base and slopes of a logistic curve through the labels, drawn towards -3 and (3, 0) when there are few."""
+    prior = np.array([-3.0, 3.0, 0.0])
+    found, design = prior.copy(), np.column_stack([np.ones(len(values)), values])
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ found))
         slope = design.T @ (labels - p) - (found - prior)
-        bend = design.T @ (design * (p * (1 - p))[:, None]) + np.eye(2)
+        bend = design.T @ (design * (p * (1 - p))[:, None]) + np.eye(len(prior))
         found += np.clip(np.linalg.solve(bend, slope), -2, 2)
-    return float(found[0]), float(found[1])
+    return float(found[0]), found[1:].tolist()

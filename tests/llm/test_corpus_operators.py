@@ -114,10 +114,23 @@ def test_toxic_clauses_and_learned_insults(spark):
     rows = [(n, prose(n, 60) + (" Blorf. " if n % 4 == 0 else " ") + prose(n + 1000, 60), int(n % 4 == 0)) for n in range(200)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
     model = toxicity.fit(labelled, labelled.filter("doc_id < 120"), "label")
-    scored = labelled.withColumn("score", model.score(toxicity.toxic_clauses(F.col("text"), model.lexicon)))
+    scored = labelled.withColumn("score", model.score(F.col("text"), toxicity.toxic_clauses(F.col("text"), model.lexicon)))
     assert scored.filter("(score >= 0.3) != (label = 1)").count() == 0
 
 
+def test_insults_are_learned_with_any_ending(spark):
+    # "grümpf" and its endings are invented insults, made up for this test.
+    endings = ["er", "lich", "heit", "ung", "ig", "isch", "bold", "ling"]
+    rows = [(n, f"{prose(n, 60, 'bcdfghjk')} {f'Grümpf{endings[n // 4 % 8]}' if n % 4 == 0 else ''} {prose(n + 1000, 60, 'bcdfghjk')}", int(n % 4 == 0)) for n in range(240)]
+    labelled = spark.createDataFrame([*rows, (None, None, 1), (240, "", 0)], "doc_id long, text string, label int")
+    model = toxicity.fit(labelled, labelled.filter("doc_id % 32 < 16"), "label")
+    scored = labelled.withColumn("score", model.score(F.col("text"), toxicity.toxic_clauses(F.col("text"), model.lexicon)))
+    assert scored.filter("text != '' and (score >= 0.3) != (label = 1)").count() == 0
+    assert scored.filter("score between 0 and 1").count() == 242
+    unlearned = toxicity.fit(labelled.limit(0), labelled.limit(0), "label")
+    assert unlearned.lexicon.tables[0][0] == 0 and len(unlearned.lexicon.tables) == 1
+
+
 def test_shard_table_is_even_and_stable(spark, docs):
     names = [f"s{n}" for n in range(7)]
     table = shards.lookup_table(names, 1009)
