@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from strainline.llm.additive_model import labelled_sample
 from strainline.llm.texts import ALNUM, Block, blocks
+from strainline.workspace import discard, staged
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 
@@ -195,7 +196,7 @@ def learned_insults(sample: DataFrame) -> dict[str, float]:
     alike = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
     texts = sample.select("label", words.alias("words")).select("label", "words", alike.alias("alike"))
     toxic_text = F.when(F.col("label") == 1, F.col("alike"))
-    counts = (
+    counts = staged(
         texts.select("label", "alike", F.explode("words").alias("word"))
         .distinct()
         .groupBy("word")
@@ -204,7 +205,8 @@ def learned_insults(sample: DataFrame) -> dict[str, float]:
             F.count_if(F.col("label") == 0).alias("clean"),
             F.min(toxic_text).alias("first"),
             F.max(toxic_text).alias("last"),
-        )
+        ),
+        "words",
     )
     total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
     share = lambda label: (F.col(label) + 0.5) / ((total[label] or 0) + 1.0)
@@ -222,7 +224,9 @@ def learned_insults(sample: DataFrame) -> dict[str, float]:
         .orderBy(F.desc("weight"), "word")
         .limit(MAX_LEARNED)
     )
-    return {row["word"]: row["weight"] for row in rows.collect()}
+    learned = {row["word"]: row["weight"] for row in rows.collect()}
+    discard(counts)
+    return learned
 
 
 def evidence(text: Column, clauses: Column) -> list[Column]:
