@@ -16,6 +16,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+INVERSE = pow(BASE, -1, 1 << 64)
+STRIDE = 1 << 11
 
 #: Bytes that separate words: space and the control characters tab to carriage return.
 WHITE = np.zeros(256, bool)
@@ -62,22 +64,31 @@ class Block:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each span; equal spans have equal hashes anywhere."""
-        up, down = powers(1 << max(len(self.data), BLOCK_BYTES).bit_length())
+        rows = len(self.data) // STRIDE + 1
         if self._prefix is None:
+            few, many = powers(BASE, rows)
+            terms = np.multiply.outer(many[:rows], few).ravel()[: len(self.data)]
+            terms *= self.data + np.uint64(1)
             self._prefix = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * up[: len(self.data)], out=self._prefix[1:])
-        return mixed((self._prefix[ends] - self._prefix[starts]) * down[starts])
+            np.cumsum(terms, out=self._prefix[1:])
+        few, many = powers(INVERSE, rows)
+        return mixed((self._prefix[ends] - self._prefix[starts]) * many[starts // STRIDE] * few[starts % STRIDE])
+
+
+def powers(base: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two small tables whose products are powers of ``base`` modulo 2**64.
+
+    The first holds the powers 0 to STRIDE - 1, the second at least ``rows``
+    multiples of STRIDE, so a long text needs no table of its own length.
+    """
+    return power_table(base, STRIDE), power_table(pow(base, STRIDE, 1 << 64), 1 << rows.bit_length())
 
 
 @cache
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of BASE and of its inverse, modulo 2**64."""
-    both = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        row = np.full(n, base, np.uint64)
-        row[0] = 1
-        both.append(np.cumprod(row, dtype=np.uint64))
-    return both[0], both[1]
+def power_table(base: int, size: int) -> np.ndarray:
+    row = np.full(size, base, np.uint64)
+    row[0] = 1
+    return np.cumprod(row, dtype=np.uint64)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
