@@ -257,10 +257,11 @@ def test_chat_views_mark_each_speaker_in_turn(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 2, "Bo", "Hi"), (1, 1, "Ann b", "Hello"), (1, 3, None, None), (1, 300, "Bo", "Later"), (None, 0, "Ann", "Lost"), (2, 0, "system", "Alone"), (2, None, "Bo", "When?")]
     rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     views = {(r.conv_id, r.part, r.speaker): r for r in rows}
-    assert set(views) == {(1, 0, "Bo"), (1, 0, "Ann b"), (1, 0, "unknown"), (1, 1, "Bo"), (None, None, "Ann"), (2, None, "Bo")}
+    assert set(views) == {(1, 0, "Bo"), (1, 0, "Ann b"), (1, 0, "unknown"), (None, None, "Ann"), (2, None, "Bo")}
     assert views[1, 0, "Bo"].text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=Ann_b\nHello<|im_end|>\n"
         "<|im_start|>assistant\nHi<|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n"
+        "<|im_start|>assistant\nLater<|im_end|>\n"
     )
     for row in rows:
         at, trained = 0, ""
@@ -269,3 +270,32 @@ def test_chat_views_mark_each_speaker_in_turn(spark):
             at += run.chars
         assert at == len(row.text)
         assert trained == "".join((t or "") + chat.END for c, _, s, t in turns if (s or "unknown") == row.speaker and (t in row.text if t else row.speaker == "unknown"))
+
+
+def test_dialogues_stay_whole_whatever_their_turn_numbers(spark):
+    # Chat turns made up for this test.
+    turns = [(1, 0, "system", "Be kind.")] + [(1, n, ("Ann", "Bo")[n % 2], f"Line {n}.") for n in range(250, 260)]
+    rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.part, r.speaker) for r in rows} == {(0, "Ann"), (0, "Bo")} and len(rows) == 2
+    assert all(re.findall(r"\n(.+)<\|im_end", r.text) == [text for *_, text in turns] for r in rows)
+
+
+def test_parts_of_long_dialogues_keep_speakers_and_system_turns(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_CHARS", 1000)
+    # Chat turns made up for this test; Cy speaks only once, and dialogue 2 is short.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "Cy", "Bye."), (1, 90, "system", "Be brief."), (1, None, "Bo", "When?")]
+    turns += [(1, n, ("Ann", "Bo")[n % 2], f"Line {n}.") for n in range(2, 200) if n != 90] + [(2, 0, "Ann", "Hi")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    rows = chat.perspectives(frame).collect()
+    assert [(r.part, r.speaker) for r in rows if r.conv_id == 2] == [(0, "Ann")]
+    assert [r.speaker for r in rows if r.part is None] == ["Bo"]
+    parts = sorted({r.part for r in rows if r.conv_id == 1 and r.part is not None})
+    assert len(parts) == 12
+    for name in ("Ann", "Bo", "Cy"):
+        views = sorted((r.part, r.text, r["mask"]) for r in rows if r.conv_id == 1 and r.part is not None and r.speaker == name)
+        assert [part for part, *_ in views] == parts
+        said = [re.findall(r"\n(.+)<\|im_end", text) for _, text, _ in views]
+        assert all(lines[0] == "Be kind." for lines in said) and said[-1][1] == "Be brief."
+        spoken = [line for lines in said for line in lines if not line.startswith("Be ")]
+        assert spoken == [text for _, n, who, text in sorted(turns[:2] + turns[4:-1], key=lambda t: t[1]) if who != "system"]
+        assert all(sum(run.chars for run in mask) == len(text) for _, text, mask in views)
