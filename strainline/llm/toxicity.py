@@ -1,7 +1,8 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Five small transducers read the words of a clause side by side.  Two of them
-emit weight: for an insult, and for a threat once its target is named.  Three
+emit weight: for an insult, and for a threat once its target is named, after it
+or, by a pronoun that can be an object there, before it.  Three
 change what is emitted: a named target raises it, a negation lowers it for the
 next few words, and reported speech lowers it for the rest of the clause.  They
 are composed into one machine with a single table of states, and a text's
@@ -28,14 +29,16 @@ from strainline.llm.additive_model import labelled_sample
 from strainline.llm.texts import ALNUM, Block, blocks
 from strainline.workspace import discard, staged
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+KINDS = OTHER, INSULT, THREAT, TARGET, OBJECT, NEGATION, REPORT = range(7)
 
 WORDS = {
     INSULT: """idiot idiots moron morons stupid imbecile fool loser losers scum trash garbage clown worthless pathetic
         disgusting vermin filth pig coward dumb idioten dummkopf abschaum trottel widerlich imbécile crétin ordure
         dégoûtant idiota estúpido basura imbécil asqueroso""",
     THREAT: "kill hurt beat stab shoot destroy strangle umbringen töten verprügeln tuer frapper matar golpear",
-    TARGET: "you your yours he she they them dich dir euch toi vous ustedes usted",
+    TARGET: "you your yours he she they them toi ustedes usted",
+    # Targets before the verb too; the others there are those who act, as in "you beat the record".
+    OBJECT: "dich dir euch te vous",
     NEGATION: "not never no isn aren don nicht kein keine nie pas jamais nunca jamás",
     REPORT: "said says called calls wrote writes claimed quoted sagte schrieb nannte dit écrit appelé dijo escribió",
 }
@@ -72,8 +75,11 @@ class Transducer:
 
 
 INSULTS = Transducer({(0, INSULT): (0, 1.0)})
-THREATS = Transducer({(0, THREAT): (1, 0.0), (1, TARGET): (0, THREAT_WEIGHT)})
-TARGETS = Transducer({(0, TARGET): (1, 1.0), (1, OTHER): (1, TARGET_FACTOR)}, rest=1.0)
+THREATS = Transducer(
+    {(0, THREAT): (1, 0.0), (1, TARGET): (0, THREAT_WEIGHT), (1, OBJECT): (0, THREAT_WEIGHT)}
+    | {(0, OBJECT): (2, 0.0), (2, THREAT): (0, THREAT_WEIGHT)}
+)
+TARGETS = Transducer({(0, TARGET): (1, 1.0), (0, OBJECT): (1, 1.0), (1, OTHER): (1, TARGET_FACTOR)}, rest=1.0)
 NEGATIONS = Transducer(
     {(n, NEGATION): (NEGATION_REACH, 1.0) for n in range(NEGATION_REACH + 1)}
     | {(n, OTHER): (n - 1, NEGATION_FACTOR) for n in range(1, NEGATION_REACH + 1)},
@@ -94,7 +100,7 @@ def compose() -> list[list[tuple[int, float, float]]]:
     table = []
     for state in states:
         row = []
-        for kind in range(6):
+        for kind in KINDS:
             after, (insult, threat, *factors) = zip(*(part.step(s, kind) for part, s in zip(parts, state)))
             factor = float(np.prod(factors))
             row.append((number[after], insult * factor, threat * factor))

@@ -118,6 +118,17 @@ def test_toxic_clauses_and_learned_insults(spark):
     assert scored.filter("(score >= 0.3) != (label = 1)").count() == 0
 
 
+def test_threats_name_their_target_before_or_after_the_verb(spark):
+    # Threats made up for this test.
+    threats = ["i will kill you", "ich werde dich umbringen", "je vais vous tuer", "je vais te frapper", "te voy a matar", "voy a matar a usted"]
+    harmless = ["you beat the record", "they kill time", "ich werde dich besuchen", "je vais vous voir. tuer le temps"]
+    frame = spark.createDataFrame([(p,) for p in threats + harmless], "text string").coalesce(1)
+    clauses = toxicity.toxic_clauses(F.col("text"), toxicity.Lexicon({}))
+    found = {r.text: [(c.clause, c.weight) for c in r.clauses] for r in frame.select("text", clauses.alias("clauses")).collect()}
+    assert all([clause for clause, _ in found[text]] == [text] and found[text][0][1] >= toxicity.THREAT_WEIGHT for text in threats)
+    assert [found[text] for text in harmless] == [[]] * len(harmless)
+
+
 def test_insults_are_learned_with_any_ending(spark):
     # "grümpf" and its endings are invented insults, made up for this test.
     endings = ["er", "lich", "heit", "ung", "ig", "isch", "bold", "ling"]
