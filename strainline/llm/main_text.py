@@ -20,6 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNSEEN = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object"}
+#: What can stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong"
     " sub sup time tt u var wbr".split()
@@ -52,7 +54,13 @@ class Blocks(HTMLParser):
         self.open: list[tuple] = [("", 0, False, False, 0, False)]
         self.ended = True
 
+    def end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             if tag == "br":
                 self.handle_data(" ")
@@ -82,6 +90,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         _, _, unseen, content, boilerplate, linked = self.open[-1]
         if unseen:
             return

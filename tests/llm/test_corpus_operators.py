@@ -214,6 +214,15 @@ def test_page_text_keeps_the_article_only(spark):
     assert got[:3] == ["Head & tail First paragraph with words. Yes No.", "", ""] and got[4] == " ".join(["so it goes on."] * 5000)
 
 
+def test_page_text_without_the_end_tag_of_the_head():
+    article = "<article><p>The river rose, and the town moved uphill.</p></article>"
+    text = "The river rose, and the town moved uphill."
+    head = '<html><head><meta charset="utf-8"><title>T</title><style>p {}</style>\n'
+    for start in ("<body>", "", "</head><body>", "<noscript><p>No script.</p></noscript><body>"):
+        assert main_text.page_text(head + start + article) == text
+    assert main_text.page_text(head + text) == text
+
+
 def plain_fingerprint(text):
     words = re.findall(SPACE_WORD, ascii_lower(text))
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or [" ".join(words)] * bool(words)
