@@ -7,12 +7,17 @@ overwrites only that partition, so a job that is retried or a stream batch
 that is replayed rewrites its own rows instead of appending them twice.  A
 replacement (after cleaning or a merge) is written as a new version and made
 live by rewriting the pointer, so readers see the old table or the new one.
-Loads added to the old version while the new one is written are carried over.
+The pointer also names the loads of earlier versions that were replaced.  Any
+other load there was added while a replacement ran, and is read from where it
+is; so none is lost, however late it ends.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from functools import reduce
+from urllib.parse import unquote
 
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +28,7 @@ from strainline.layout import RESULT_COLUMNS, RESULT_SCHEMA
 from strainline.sinks import storage
 
 POINTER = "_CURRENT"
+FIRST_VERSION = "v-000001"
 LOAD = "load"
 
 
@@ -37,33 +43,49 @@ class ResultsTable:
     def _pointer(self) -> str:
         return storage.join(self.root, POINTER)
 
+    def _state(self) -> tuple[str | None, dict[str, list[str]]]:
+        """The live version, and the replaced loads of each earlier one."""
+        version, _, replaced = (storage.read_text(self._pointer()) or "").partition("\n")
+        return version.strip() or None, json.loads(replaced or "{}")
+
     def current_version(self) -> str | None:
-        text = storage.read_text(self._pointer())
-        return text.strip() if text else None
+        return self._state()[0]
 
     def _path(self, version: str) -> str:
         return storage.join(self.root, version)
 
-    def read(self, spark: SparkSession, with_load: bool = False) -> DataFrame:
-        """The live version (empty if none), in the eighteen result columns."""
-        version = self.current_version()
+    def loads(self) -> dict[str, set[str]]:
+        """The loads that the table consists of now, by version; the live version comes first."""
+        version, replaced = self._state()
+        return {version: self._loads(version)} | self._late(replaced) if version else {}
+
+    def _late(self, replaced: dict[str, list[str]]) -> dict[str, set[str]]:
+        """The loads that earlier versions got while they were being replaced."""
+        found = {version: self._loads(version) - set(loads) for version, loads in replaced.items()}
+        return {version: loads for version, loads in found.items() if loads}
+
+    def read(self, spark: SparkSession, with_load: bool = False, loads: dict[str, set[str]] | None = None) -> DataFrame:
+        """The table (empty if it has no load), or these of its ``loads``, in the eighteen result columns."""
+        loads = self.loads() if loads is None else loads
         cols = RESULT_COLUMNS + ([LOAD] if with_load else [])
-        if version is None:
+        if not loads:
             empty = spark.createDataFrame([], RESULT_SCHEMA).withColumn(LOAD, F.lit(None).cast("string"))
             return empty.select(*cols)
         schema = StructType([*RESULT_SCHEMA.fields, StructField(LOAD, StringType())])
-        df = spark.read.schema(schema).option("basePath", self._path(version)).parquet(self._path(version))
+        versions = [
+            spark.read.schema(schema).option("basePath", self._path(version)).parquet(self._path(version)).filter(F.col(LOAD).isin(*names))
+            for version, names in loads.items()
+        ]
+        df = reduce(DataFrame.unionByName, versions)
         return df.select(*[F.col(c).cast(RESULT_SCHEMA[c].dataType) if c != LOAD else F.col(c).cast("string") for c in cols])
 
     def write_load(self, rows: DataFrame, load_id: str) -> None:
         """Write ``rows`` as load ``load_id`` in one job; rewriting a load replaces only it."""
-        version = self.current_version()
-        if version is None:
-            version = "v-000001"
-            self._write(rows, load_id, version, overwrite=True)
-            storage.write_text_atomic(self._pointer(), version)
-            return
-        self._write(rows, load_id, version, overwrite=True)
+        version, replaced = self._state()
+        holders = [late for late, loads in self._late(replaced).items() if load_id in loads]
+        self._write(rows, load_id, (holders or [version or FIRST_VERSION])[0], overwrite=True)
+        if self.current_version() is None:
+            storage.write_text_atomic(self._pointer(), FIRST_VERSION)
 
     def append(self, rows: DataFrame) -> str:
         """Add rows as a new load; existing rows are untouched and nothing is deduplicated."""
@@ -71,31 +93,30 @@ class ResultsTable:
         self.write_load(rows, load_id)
         return load_id
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, loads: dict[str, set[str]] | None = None) -> None:
         """Write ``rows`` as a new version, then switch the pointer to it.
 
         ``rows`` may carry a ``load`` column to keep its rows' loads; otherwise
-        the whole table becomes one load.
+        the whole table becomes one load.  They take the place of ``loads``, by
+        default all that the table has when the replacement starts.  Rows made
+        from the table itself should be read with the same ``loads``, so that a
+        load added after the reading stays.
         """
-        version = self.current_version()
-        before = self._loads(version)
+        loads = self.loads() if loads is None else loads
         new = "v-" + uuid.uuid4().hex[:12]
         self._write(rows, new_load_id(), new, overwrite=False)
-        late = self._loads(version) - before
-        if late:
-            added = self.read(rows.sparkSession, with_load=True).filter(F.col(LOAD).isin(*late))
-            self._write(added, new_load_id(), new, overwrite=True)
-        if self.current_version() != version:
+        version, replaced = self._state()
+        if version != next(iter(loads), None):
             raise RuntimeError("the results table was replaced by another job meanwhile; run this one again")
-        storage.write_text_atomic(self._pointer(), new)
+        for earlier, names in (loads or {FIRST_VERSION: set()}).items():
+            replaced[earlier] = sorted(names.union(replaced.get(earlier, [])))
+        storage.write_text_atomic(self._pointer(), f"{new}\n{json.dumps(replaced)}")
 
-    def _loads(self, version: str | None) -> set[str]:
+    def _loads(self, version: str) -> set[str]:
         """The loads that a version holds."""
-        if version is None:
-            return set()
         fs, path = storage.resolve(self._path(version))
         found = fs.get_file_info(pafs.FileSelector(path, recursive=False, allow_not_found=True))
-        return {info.base_name.removeprefix(f"{LOAD}=") for info in found if info.base_name.startswith(f"{LOAD}=")}
+        return {unquote(info.base_name.removeprefix(f"{LOAD}=")) for info in found if info.base_name.startswith(f"{LOAD}=")}
 
     def _write(self, rows: DataFrame, load_id: str, version: str, overwrite: bool) -> None:
         load = F.col(LOAD) if LOAD in rows.columns else F.lit(load_id)

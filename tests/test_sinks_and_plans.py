@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from strainline.layout import RESULT_COLUMNS, RESULT_SCHEMA
 from strainline.plans import extraction as ex
 from strainline.plans.ingestion import in_batches
+from strainline.sinks import storage
 from strainline.sinks.results_table import CatalogTable, ResultsTable
 from strainline.sinks.routing import ARRIVING, execute_moves, settled
 from strainline.sources.reports import fetch_objects, list_objects
@@ -53,6 +54,29 @@ def test_load_added_during_a_replacement_survives(spark, monkeypatch):
     assert table.read(spark).count() == 5
 
 
+def test_load_added_just_before_the_switch_survives(spark, monkeypatch):
+    table = ResultsTable(tempfile.mkdtemp(prefix="results-"))
+    table.append(_rows(spark, 4))
+    switch = storage.write_text_atomic
+
+    def switch_after_another_job_appends(uri, text):
+        monkeypatch.setattr(storage, "write_text_atomic", switch)
+        table.write_load(_rows(spark, 3, "late.csv"), "late")
+        switch(uri, text)
+
+    loads = table.loads()
+    kept = table.read(spark, loads=loads).filter(F.col("sample") < 2)
+    table.append(_rows(spark, 1, "early.csv"))
+    monkeypatch.setattr(storage, "write_text_atomic", switch_after_another_job_appends)
+    table.replace(kept, loads)
+    assert table.read(spark).count() == 2 + 1 + 3
+    table.write_load(_rows(spark, 2, "late.csv"), "late")
+    assert table.read(spark).count() == 2 + 1 + 2
+    table.replace(table.read(spark, with_load=True))
+    table.write_load(_rows(spark, 3, "late.csv"), "late")
+    assert table.read(spark).count() == 2 + 1 + 3
+
+
 def test_empty_first_load_reads_as_no_rows(spark):
     table = ResultsTable(tempfile.mkdtemp(prefix="results-"))
     table.append(_rows(spark, 1).limit(0))
