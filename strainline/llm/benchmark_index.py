@@ -94,12 +94,12 @@ class Passages:
 
     def find(
         self, terms: np.ndarray, sizes: np.ndarray, places: np.ndarray, texts: np.ndarray, slack: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Windows and the word positions where they start, in one segment.
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows and the word positions where they start and end, in one segment.
 
         ``texts`` is the number of the text that each word of the segment is in.
         """
-        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        none = (np.zeros(0, np.int64),) * 3
         if not len(terms) or not len(self.starts):
             return none
         heads = np.cumsum(sizes) - sizes
@@ -121,20 +121,23 @@ class Passages:
         repeats = count[rarest]
         window = np.repeat(np.arange(len(possible)), repeats)
         nth = np.arange(len(window)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-        start = places[heads[slot[rarest]][window] + nth] - offsets[window, 0]
-        last = start + self.lengths[possible][window] - 1
-        inside = (start >= 0) & (last < len(places))
-        window, start, last = window[inside], start[inside], last[inside]
-        inside = texts[start] == texts[last]
-        window, start = window[inside], start[inside]
+        found = places[heads[slot[rarest]][window] + nth].astype(np.int64)
+        start, text = found - offsets[window, 0], texts[found]
+        # If the rarest term itself moved, the window seems to start or end up to ``slack`` words outside the text.
+        first, last = start + slack, start + self.lengths[possible][window] - 1 - slack
+        inside = (first >= 0) & (last < len(places))
+        inside &= (texts[np.clip(first, 0, len(places) - 1)] >= text) & (texts[np.clip(last, 0, len(places) - 1)] <= text)
+        window, start, text = window[inside], start[inside], text[inside]
         for k in range(1, self.size):
             wanted, place = slot[tokens[window, k]], start + offsets[window, k]
             met = np.zeros(len(start), bool)
             for moved in range(-slack, slack + 1):
                 at = np.clip(place + moved, 0, len(places) - 1)
-                met |= (term_at[at] == wanted) & (texts[at] == texts[start])
-            window, start = window[met], start[met]
-        return possible[window], start
+                met |= (term_at[at] == wanted) & (texts[at] == text)
+            window, start, text = window[met], start[met], text[met]
+        length, after = self.lengths[possible[window]], np.searchsorted(texts, text, "right")
+        start = np.maximum(np.minimum(start, after - length), np.searchsorted(texts, text))
+        return possible[window], start, np.minimum(start + length, after)
 
 
 def search(
@@ -195,10 +198,10 @@ def segment_matches(
         for name, dtype in (("terms", np.uint64), ("sizes", np.int32), ("places", np.int32))
     )
     n, texts = len(keys), np.repeat(np.arange(len(lengths)), lengths)
-    windows, starts = passages.find(terms, sizes, places, texts, slack)
+    windows, starts, ends = passages.find(terms, sizes, places, texts, slack)
     edges = np.zeros(len(places) + 1, np.int64)
     np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + passages.lengths[windows], -1)
+    np.add.at(edges, ends, -1)
     hit = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
     first_word = np.cumsum(lengths) - lengths
     pairs = np.unique(np.stack([texts[starts], passages.items[windows]]), axis=1)

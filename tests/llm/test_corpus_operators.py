@@ -192,6 +192,16 @@ def test_benchmark_proximity_and_removal(spark, docs):
     assert benchmark_index.without_benchmark(frame.limit(0), items).count() == 0
 
 
+def test_benchmark_proximity_at_the_edges_of_a_text(spark):
+    # The rarest word of the passage, "c" or "h", has moved by one place towards the edge.
+    texts = ["a c b d e f g h i j", "a b c d e f g i j h", "x a c b d e f g h i j x", "j i h g f e d c b a"]
+    others = [" ".join(w for w in "abdefgij" for _ in range(3))]
+    items = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
+    frame = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string").coalesce(1)
+    found = benchmark_index.search(benchmark_index.build_index(frame), items, slack=2).collect()
+    assert {r.key: r.n_hit for r in found} == {0: 10, 1: 10, 2: 10, 3: 0, 4: 0}
+
+
 def test_minimum_cut_is_the_best_labelling():
     rng = random.Random(5)
     for _ in range(100):
