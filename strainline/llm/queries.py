@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from strainline.llm import (
     main_text,
     mixing,
     quality_ratio,
+    sentence_pieces,
     shards,
     simhash,
+    source_divergence,
     toxicity,
     url_rules,
 )
@@ -118,3 +122,25 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as training text, once for each of its speakers."""
     return chat.perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """How many tokens does each document have, and does decoding give back what was encoded?
+
+    ``model_file`` is a SentencePiece model; by default the 32k byte-pair model
+    in the folder that the environment names in TOKENIZER_DIR.
+    """
+    model = sentence_pieces.read_model(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", sentence_pieces.encode("text", model).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decode("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sources of a language write unlike the others, and in which words does it show?"""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))

@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strainline.llm.texts import Block, blocks
+from strainline.llm.texts import Block, blocks, spread
 
 SPACE = "▁"
 #: Rank of neighbours that no piece joins.
@@ -206,12 +206,6 @@ def with_space_runs(pieces: Pieces, symbols: np.ndarray, words: np.ndarray) -> t
     return symbols[kept], words[kept]
 
 
-def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its length, one range after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
 def encoded_block(pieces: Pieces, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a block's texts, one after the other, and how many each text has."""
     codes, lengths = characters(block)
