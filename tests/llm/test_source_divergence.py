@@ -21,8 +21,10 @@ def plain_divergence(rows, min_documents, top_terms):
         sources = {s: c for (l, s), c in counts.items() if l == lang}
         whole = sum(sources.values(), Counter())
 
+        totals = {id(c): sum(c[t] for t in kept) for c in (whole, *sources.values())}
+
         def p(count, term):
-            return 1 + 10**9 * (count[term] + 2) // (sum(count[t] for t in kept) + 2 * len(kept))
+            return 1 + 10**9 * (count[term] + 2) // (totals[id(count)] + 2 * len(kept))
 
         def f(a, b):
             return (a - b) ** 2 // (a + b)
