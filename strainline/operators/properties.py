@@ -140,18 +140,20 @@ def operator_daily_counts(results: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("specimens"), F.count_distinct("source_file").alias("files"))
 
 
-#: Humidity readings from here on, in either direction, belong to no band.
-MAX_BAND = 2_000_000_000
+#: Start of the outermost bands, in either direction, whose number fits a 32-bit integer.
+LAST_BAND = 2_147_483_640
 
 
 def humidity_bands(results: DataFrame, width: int = 10) -> DataFrame:
     """Strength and elongation per relative-humidity band of ``width`` points.
 
-    Readings too large for an integer band are instrument faults and left out.
+    Readings beyond what an integer band can name, which only a faulty sensor
+    gives, count in the outermost band on their side.
     """
     humidity = F.col("relative_humidity_pct")
-    df = results.filter(is_finite(humidity) & (F.abs(humidity) < MAX_BAND))
-    band = (F.floor(F.col("relative_humidity_pct") / width) * width).cast("int")
+    df = results.filter(is_finite(humidity))
+    last = LAST_BAND // width * width
+    band = (F.floor(F.greatest(F.least(humidity, F.lit(float(last))), F.lit(float(-last))) / width) * width).cast("int")
     stress = F.when(is_finite(F.col("max_stress_mpa")), F.col("max_stress_mpa"))
     brk = F.when(is_finite(F.col("break_pct")), F.col("break_pct"))
     return df.groupBy(band.alias("band")).agg(

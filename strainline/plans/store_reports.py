@@ -48,8 +48,7 @@ def object_state_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _waiting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed objects in the arrival stream's scope."""
     listing, folders = _tables(spark, tables_dir, "report_files", "watch_folders")
-    df = fl.attach_folders(listing, folders).withColumn("_folder", fl.first_folder(F.col("name")))
-    return df.filter(fl.stream_scope(F.col("name"), F.col("_folder"))).drop("_folders", "_folder")
+    return fl.attach_folders(listing, folders).filter(fl.stream_folder(F.col("name")).isNotNull()).drop("_folders")
 
 
 def unnotified_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,7 +82,10 @@ class ResultsTable:
     def write_load(self, rows: DataFrame, load_id: str) -> None:
         """Write ``rows`` as load ``load_id`` in one job; rewriting a load replaces only it."""
         version, replaced = self._state()
-        holders = [late for late, loads in self._late(replaced).items() if load_id in loads]
+        holders = [
+            earlier for earlier, names in replaced.items()
+            if load_id not in names and storage.exists(storage.join(self._path(earlier), f"{LOAD}={load_id}"))
+        ]
         self._write(rows, load_id, (holders or [version or FIRST_VERSION])[0], overwrite=True)
         if self.current_version() is None:
             storage.write_text_atomic(self._pointer(), FIRST_VERSION)

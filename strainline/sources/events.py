@@ -38,9 +38,7 @@ def filter_valid_events(events: DataFrame) -> DataFrame:
 
 def filter_watch_scope(events: DataFrame, folders: DataFrame) -> DataFrame:
     """Valid notifications whose object is in a watch folder's stream scope, with folder_id."""
-    df = fl.attach_folders(filter_valid_events(events), folders).withColumn(
-        "_folder", fl.first_folder(F.col("name"))
-    )
-    return df.filter(fl.stream_scope(F.col("name"), F.col("_folder"))).select(
+    df = fl.attach_folders(filter_valid_events(events), folders).withColumn("_folder", fl.stream_folder(F.col("name")))
+    return df.filter(F.col("_folder").isNotNull()).select(
         *EVENT_COLUMNS, F.col("_folder.folder_id").alias("folder_id")
     )

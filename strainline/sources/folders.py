@@ -94,6 +94,15 @@ def stream_scope(name: Column, folder: Column) -> Column:
     )
 
 
+def stream_folder(name: Column) -> Column:
+    """The most specific folder in whose stream scope the name lies, or NULL.
+
+    A name that lies in the processed folder of one watch folder can still be
+    in the scope of another one around it.
+    """
+    return F.get(F.filter(F.col("_folders"), lambda f: name.startswith(f["watch_prefix"]) & stream_scope(name, f)), 0)
+
+
 def backfill_scope(name: Column, folder: Column) -> Column:
     """In a watch folder, nested processed and failed prefixes included, .csv name."""
     return folder.isNotNull() & is_csv_name(name)

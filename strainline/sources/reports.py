@@ -51,14 +51,11 @@ def scan_reports(
     failed prefixes.  Returns ``folder_id, bucket, source_file, size, updated``,
     ``content`` if the listing has it, and the ``folder`` struct when ``keep_folder``.
     """
+    name = F.col("name")
     df = fl.attach_folders(listing, folders).withColumn(
-        "folder", fl.first_folder(F.col("name"))
-    )
-    cond = (
-        fl.stream_scope(F.col("name"), F.col("folder"))
-        if scope == STREAM
-        else fl.backfill_scope(F.col("name"), F.col("folder"))
+        "folder", fl.stream_folder(name) if scope == STREAM else fl.first_folder(name)
     )
+    cond = F.col("folder").isNotNull() if scope == STREAM else fl.backfill_scope(name, F.col("folder"))
     cols = [
         F.col("folder.folder_id").alias("folder_id"),
         "bucket",

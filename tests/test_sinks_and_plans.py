@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from strainline.layout import RESULT_COLUMNS, RESULT_SCHEMA
 from strainline.plans import extraction as ex
-from strainline.plans.ingestion import in_batches
+from strainline.plans.ingestion import Backfill, in_batches
 from strainline.sinks import storage
+from strainline.sinks.manifest_store import ManifestStore
 from strainline.sinks.results_table import CatalogTable, ResultsTable
-from strainline.sinks.routing import ARRIVING, execute_moves, settled
-from strainline.sources.reports import fetch_objects, list_objects
+from strainline.sinks.routing import ARRIVING, execute_moves, unsettled
+from strainline.sources.reports import STREAM, fetch_objects, list_objects, scan_reports
 
 
 def _rows(spark, n, source="a.csv"):
@@ -166,12 +167,66 @@ def test_failed_copy_keeps_the_source_and_is_tried_again(spark):
     os.makedirs(os.path.join(blocker, "full"))  # no file can be written under this name
     manifest = _moves(spark, ("in/x.csv", "done/x.csv", 3))
     failed = execute_moves(manifest, root)
-    assert not failed.first().moved and not settled(failed)
+    assert not failed.first().moved and not unsettled(failed).isEmpty()
     assert _read(root, "in/x.csv") == b"new" and _read(root, "done/x.csv") == b"old"
     os.rmdir(os.path.join(blocker, "full"))
     os.rmdir(blocker)
     again = execute_moves(manifest, root)
-    assert again.first().moved and settled(again) and _read(root, "done/x.csv") == b"new"
+    assert again.first().moved and unsettled(again).isEmpty() and _read(root, "done/x.csv") == b"new"
+
+
+def test_report_that_cannot_move_is_not_overwritten(spark):
+    root = _store({"in/x.csv": b"new", "in/done/x.csv": b"rejected"})
+    blocker = os.path.join(root, "b", "in/bad/x.csv" + ARRIVING, "full")
+    os.makedirs(blocker)  # the rejected report cannot be copied away
+    manifest = _moves(spark, ("in/x.csv", "in/done/x.csv", 3), ("in/done/x.csv", "in/bad/x.csv", 8))
+    moves = execute_moves(manifest, root)
+    assert not any(r.moved for r in moves.collect()) and unsettled(moves).count() == 2
+    assert _read(root, "in/done/x.csv") == b"rejected" and _read(root, "in/done/x.csv" + ARRIVING) == b"new"
+    os.removedirs(blocker)
+    assert all(r.moved for r in execute_moves(manifest, root).collect())
+    assert _read(root, "in/done/x.csv") == b"new" and _read(root, "in/bad/x.csv") == b"rejected"
+
+
+def test_newer_upload_at_a_destination_is_not_overwritten(spark):
+    root = _store({"in/x.csv": b"new", "in/done/x.csv": b"old"})
+    manifest = _moves(spark, ("in/x.csv", "in/done/x.csv", 3), ("in/done/x.csv", "in/bad/x.csv", 3))
+    with open(os.path.join(root, "b", "in/done/x.csv"), "wb") as f:
+        f.write(b"uploaded again")
+    moves = {r.source_file: r for r in execute_moves(manifest, root).collect()}
+    assert not moves["in/x.csv"].moved and not moves["in/done/x.csv"].moved
+    assert _read(root, "in/done/x.csv") == b"uploaded again" and _read(root, "in/done/x.csv" + ARRIVING) == b"new"
+
+
+def test_file_that_cannot_move_costs_one_attempt_a_run(spark):
+    root, base = _store({"in/stuck.csv": b"never"}), tempfile.mkdtemp(prefix="backfill-")
+    os.makedirs(os.path.join(root, "b", "bad", "stuck.csv" + ARRIVING, "full"))
+    columns = "folder_id long, bucket string, machine string, watch_prefix string, processed_prefix string, failed_prefix string, target_table string"
+    folders = spark.createDataFrame([(1, "b", "m", "in/", "done/", "bad/", "t")], columns)
+    manifests = ManifestStore(os.path.join(base, "manifests"))
+    job = Backfill(root, folders, ResultsTable(os.path.join(base, "results")), manifests)
+    for run in range(3):
+        with open(os.path.join(root, "b", "in", f"r{run}.csv"), "wb") as f:
+            f.write(b"too short")
+        totals = job.run(spark).first()
+        assert (totals.found_files, totals.failed_files) == (1 + (run == 0),) * 2
+        assert [r.source_file for r in job.unmoved(spark).collect()] == ["in/stuck.csv"]
+    tried = [spark.read.parquet(os.path.join(base, "manifests", "moves", name)).count() for name in os.listdir(os.path.join(base, "manifests", "moves"))]
+    assert max(tried) == 2
+    os.removedirs(os.path.join(root, "b", "bad", "stuck.csv" + ARRIVING, "full"))
+    job.run(spark)
+    assert job.unmoved(spark) is None and _read(root, "bad/stuck.csv") == b"never"
+
+
+def test_overlapping_watch_folders_are_each_asked(spark):
+    columns = "folder_id long, bucket string, machine string, watch_prefix string, processed_prefix string, failed_prefix string, target_table string"
+    folders = spark.createDataFrame(
+        [(1, "b", "m", "in/", "out/", "bad/", "t"), (2, "b", "m", "in/sub/", "in/sub/done/", "in/sub/bad/", "t")], columns
+    )
+    names = ["in/a.csv", "in/sub/b.csv", "in/sub/done/c.CSV", "in/sub/done/c.txt", "out/d.csv", "elsewhere/e.csv"]
+    listing = spark.createDataFrame([("b", name, 1, None) for name in names], "bucket string, name string, size long, updated timestamp")
+    found = {r.source_file: r.folder_id for r in scan_reports(listing, folders, STREAM).collect()}
+    assert found == {"in/a.csv": 1, "in/sub/b.csv": 2, "in/sub/done/c.CSV": 1}
 
 
 def test_upload_of_equal_size_within_a_second_is_left_alone(spark):
