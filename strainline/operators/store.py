@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strainline.functions.text import base_name
 from strainline.functions.time import seconds_between, utc_hour_start
+from strainline.operators.asof import with_latest
 from strainline.sources import folders as fl
 from strainline.sources.events import DELETE, EVENT_COLUMNS, FINALIZE, names_object
 from strainline.workspace import staged
@@ -190,3 +191,66 @@ def delivery_lag(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def destination(prefix: Column, source_file: Column) -> Column:
     """Routing target: a prefix plus the object's base name (subfolders flattened)."""
     return F.concat(prefix, base_name(source_file))
+
+
+def versions_at_load(results: DataFrame, events: DataFrame, folders: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each past load with the version of its report that was stored at that moment.
+
+    A load names its report without a bucket, so it is looked up in each bucket
+    that has a watch folder around the name.
+    """
+    loads = results.select("source_file", "processed_at").distinct()
+    names = fl.folders_of_names(loads.select("source_file").distinct(), folders.select("watch_prefix", "bucket"))
+    loads = loads.join(names.select("source_file", "bucket").distinct(), "source_file", "left")
+    notices = events.filter(names_object() & F.col("generation").isNotNull()).withColumnRenamed("name", "source_file")
+    known = with_latest(loads, "processed_at", notices, "event_time", deciding_event_key(), ["bucket", "source_file"])
+    stored = ~F.col("fact._is_delete")
+    known = known.select(
+        "source_file",
+        "processed_at",
+        "bucket",
+        F.when(F.col("fact").isNull(), "unknown").when(stored, "stored").otherwise("deleted").alias("status"),
+        F.when(stored, F.col("fact.generation")).alias("generation"),
+    )
+    listed = listing.select("bucket", F.col("name").alias("source_file"), "generation", F.lit(True).alias("_listed"))
+    return known.join(listed, ["bucket", "source_file", "generation"], "left").select(
+        "source_file", "processed_at", "bucket", "status", "generation",
+        F.when(F.col("status") == "stored", F.coalesce("_listed", F.lit(False))).alias("still_listed"),
+    )
+
+
+def move_pairs(events: DataFrame, folders: DataFrame) -> DataFrame:
+    """Each deletion in a watch folder with the copy that was made of the report before it.
+
+    The copy has the report's base name in the processed or failed folder, and
+    is the latest one between the upload of the deleted version and its deletion.
+    """
+    version = ["bucket", "name", "generation"]
+    valid = events.filter(names_object() & F.col("generation").isNotNull())
+    copies = valid.filter(F.col("event_type") == FINALIZE)
+    uploads = copies.groupBy(*version).agg(F.min("event_time").alias("uploaded_at"))
+    deletions = valid.filter(F.col("event_type") == DELETE).groupBy(*version).agg(F.min("event_time").alias("deleted_at"))
+
+    around = F.filter("_folders", lambda f: F.col("name").startswith(f["watch_prefix"]) & fl.stream_scope(F.col("name"), f))
+    places = F.flatten(F.transform(around, lambda f: F.array(f["processed_prefix"], f["failed_prefix"])))
+    deletions = fl.attach_folders(deletions, folders).withColumn("_place", F.explode(F.array_distinct(places)))
+    deletions = deletions.join(uploads, version, "left").select(
+        *version, "deleted_at", "uploaded_at", F.concat("_place", base_name(F.col("name"))).alias("moved_to")
+    )
+    found = with_latest(
+        deletions, "deleted_at", copies.withColumnRenamed("name", "moved_to"), "event_time",
+        F.struct("event_time", "generation"), ["bucket", "moved_to"], "copy",
+    )
+    made = F.col("copy").isNotNull() & (F.col("copy.event_time") >= F.coalesce("uploaded_at", "copy.event_time"))
+    order = F.struct(
+        (-F.unix_micros("copy.event_time")).alias("time"), (-F.col("copy.generation")).alias("version"), "moved_to", "copy"
+    )
+    best = found.groupBy(*version, "deleted_at").agg(F.min(F.when(made, order)).alias("_best"))
+    return best.select(
+        *version,
+        "deleted_at",
+        F.col("_best.moved_to").alias("moved_to"),
+        F.col("_best.copy.generation").alias("copy_generation"),
+        F.col("_best.copy.event_time").alias("copied_at"),
+        seconds_between(F.col("deleted_at"), F.col("_best.copy.event_time")).alias("seconds"),
+    )

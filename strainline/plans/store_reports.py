@@ -83,6 +83,18 @@ def reconcile_store_and_results(spark: SparkSession, tables_dir: str) -> DataFra
     return store.reconcile(*_tables(spark, tables_dir, "report_files", "watch_folders", "results_history"))
 
 
+def object_version_at_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which version of a report did each past load read, and is it still stored?"""
+    return store.versions_at_load(
+        *_tables(spark, tables_dir, "results_history", "arrival_events", "watch_folders", "report_files")
+    )
+
+
+def move_notice_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long does a move take from copy to delete, and what was deleted without a copy? (batch form)"""
+    return store.move_pairs(*_tables(spark, tables_dir, "arrival_events", "watch_folders"))
+
+
 FILTER_VALID_EVENTS_SQL = """
 SELECT event_id, event_type, bucket, name, generation, event_time, publish_time
 FROM arrival_events
@@ -177,3 +189,48 @@ SELECT folder_id, base_name, sum(w)::BIGINT AS waiting, sum(p)::BIGINT AS proces
             WHEN sum(w) > 0 THEN 'loaded_but_waiting' ELSE 'report_missing' END AS finding
 FROM parts GROUP BY folder_id, base_name"""
 )
+
+OBJECT_VERSION_AT_LOAD_SQL = """
+WITH l AS (
+  SELECT DISTINCT h.source_file, h.processed_at, f.bucket
+  FROM results_history h LEFT JOIN watch_folders f ON starts_with(h.source_file, f.watch_prefix)
+),
+e AS (
+  SELECT l.*, e.generation, e.event_type, row_number() OVER (PARTITION BY l.source_file, l.processed_at, l.bucket
+           ORDER BY e.generation DESC, e.event_time DESC, (e.event_type = 'OBJECT_DELETE') DESC) AS k
+  FROM l JOIN arrival_events e ON e.bucket = l.bucket AND e.name = l.source_file AND e.event_time <= l.processed_at
+  WHERE e.generation IS NOT NULL
+)
+SELECT l.source_file, l.processed_at, l.bucket,
+       CASE WHEN e.k IS NULL THEN 'unknown' WHEN event_type = 'OBJECT_DELETE' THEN 'deleted' ELSE 'stored' END AS status,
+       CASE WHEN event_type <> 'OBJECT_DELETE' THEN e.generation END AS generation,
+       CASE WHEN event_type <> 'OBJECT_DELETE' THEN EXISTS (
+         SELECT 1 FROM report_files r
+         WHERE r.bucket = l.bucket AND r.name = l.source_file AND r.generation = e.generation) END AS still_listed
+FROM l LEFT JOIN e ON e.source_file = l.source_file AND e.processed_at = l.processed_at AND e.bucket = l.bucket AND k = 1"""
+
+MOVE_NOTICE_PAIRS_SQL = """
+WITH v AS (
+  SELECT DISTINCT bucket, name, generation, event_type, event_time FROM arrival_events
+  WHERE bucket <> '' AND name <> '' AND generation IS NOT NULL
+),
+d AS (
+  SELECT bucket, name, generation, min(event_time) AS deleted_at FROM v WHERE event_type = 'OBJECT_DELETE' GROUP BY ALL
+),
+places AS (
+  SELECT d.*, unnest([processed_prefix, failed_prefix]) || regexp_extract(name, '[^/]*$') AS place,
+         (SELECT min(event_time) FROM v WHERE v.bucket = d.bucket AND v.name = d.name AND v.generation = d.generation
+            AND event_type = 'OBJECT_FINALIZE') AS uploaded_at
+  FROM d JOIN watch_folders f ON f.bucket = d.bucket AND starts_with(name, watch_prefix)
+    AND NOT starts_with(name, processed_prefix) AND NOT starts_with(name, failed_prefix) AND suffix(lower(name), '.csv')
+),
+c AS (
+  SELECT p.*, v.name AS moved_to, v.generation AS copy_generation, v.event_time AS copied_at,
+         row_number() OVER (PARTITION BY p.bucket, p.name, p.generation
+                            ORDER BY v.event_time DESC NULLS LAST, v.generation DESC, v.name) AS k
+  FROM places p LEFT JOIN v ON v.bucket = p.bucket AND v.name = p.place AND v.event_type = 'OBJECT_FINALIZE'
+    AND v.event_time <= deleted_at AND v.event_time >= coalesce(uploaded_at, v.event_time)
+)
+SELECT bucket, name, generation, deleted_at, moved_to, copy_generation, copied_at,
+       (epoch_us(deleted_at) - epoch_us(copied_at)) / 1e6 AS seconds
+FROM c WHERE k = 1"""

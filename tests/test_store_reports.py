@@ -14,6 +14,8 @@ CASES = [
     (sr.unnotified_files, sr.UNNOTIFIED_FILES_SQL),
     (sr.loaded_but_waiting, sr.LOADED_BUT_WAITING_SQL),
     (sr.reconcile_store_and_results, sr.RECONCILE_STORE_AND_RESULTS_SQL),
+    (sr.object_version_at_load, sr.OBJECT_VERSION_AT_LOAD_SQL),
+    (sr.move_notice_pairs, sr.MOVE_NOTICE_PAIRS_SQL),
 ]
 
 
