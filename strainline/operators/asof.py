@@ -26,7 +26,7 @@ def with_latest(
     """
     question = F.struct(*rows.columns)
     both = rows.select(*keys, F.col(at).alias("_at"), question.alias("_row")).unionByName(
-        facts.select(*keys, F.col(known_at).alias("_at"), fact.alias("_fact")), allowMissingColumns=True
+        facts.dropna(subset=keys).select(*keys, F.col(known_at).alias("_at"), fact.alias("_fact")), allowMissingColumns=True
     )
     sliced = staged(both.withColumn("_slice", F.floor(F.unix_micros("_at") / SLICE_MICROS)), "as-of")
     here = Window.partitionBy(*keys, "_slice").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -45,6 +45,17 @@ def property_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def machines_of_files(results: DataFrame, folders: DataFrame) -> DataFrame:
+    """The machine of each source file whose name lies in the watch folders of exactly one."""
+    return (
+        folders_of_names(results.select("source_file").distinct(), folders.select("watch_prefix", "machine"))
+        .groupBy("source_file")
+        .agg(F.min("machine").alias("machine"), F.max("machine").alias("_last"))
+        .filter("machine = _last")
+        .drop("_last")
+    )
+
+
 def machine_bias(results: DataFrame, folders: DataFrame) -> DataFrame:
     """How high each machine reads against the others on materials that several tested.
 
@@ -61,13 +72,7 @@ def machine_bias(results: DataFrame, folders: DataFrame) -> DataFrame:
         .groupBy("source_file", *material)
         .agg(F.count("value").alias("n"), F.sum("value").alias("total"))
     )
-    machines = (
-        folders_of_names(results.select("source_file").distinct(), folders.select("watch_prefix", "machine"))
-        .groupBy("source_file")
-        .agg(F.min("machine").alias("machine"), F.max("machine").alias("_last"))
-        .filter("machine = _last")
-        .drop("_last")
-    )
+    machines = machines_of_files(results, folders)
     means = (
         per_file.join(machines, "source_file")
         .groupBy("machine", *material)
@@ -111,8 +116,8 @@ def direction_ratio(results: DataFrame) -> DataFrame:
     )
 
 
-def stress_outliers(results: DataFrame, threshold: float = 3.0, min_group: int = 5) -> DataFrame:
-    """Specimens whose max stress is more than ``threshold`` sample sds from their group."""
+def stress_scores(results: DataFrame, min_group: int = 5) -> DataFrame:
+    """``results`` with ``direction`` and ``z``: how many sample sds the max stress is from its group's mean."""
     df = with_direction(results).filter(is_finite(F.col("max_stress_mpa")))
     stats = (
         df.groupBy("pellet_id", "direction")
@@ -124,9 +129,13 @@ def stress_outliers(results: DataFrame, threshold: float = 3.0, min_group: int =
         .filter((F.col("_n") >= min_group) & (F.col("_sd") > 0))
     )
     z = (F.col("max_stress_mpa") - F.col("_mean")) / F.col("_sd")
+    return df.join(stats, ["pellet_id", "direction"]).withColumn("z", z)
+
+
+def stress_outliers(results: DataFrame, threshold: float = 3.0, min_group: int = 5) -> DataFrame:
+    """Specimens whose max stress is more than ``threshold`` sample sds from their group."""
     return (
-        df.join(stats, ["pellet_id", "direction"])
-        .withColumn("z", z)
+        stress_scores(results, min_group)
         .filter(F.abs(F.col("z")) > threshold)
         .select("source_file", "sample", "sample_number", "pellet_id", "direction", "max_stress_mpa", "z")
     )

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainline.functions.time import utc_month
-from strainline.operators import iterative, properties, results
+from strainline.operators import drift, iterative, properties, results
 from strainline.operators.sessions import sessionize
 from strainline.sinks.results_table import ResultsTable
 from strainline.sources.tables import read_table
-from strainline.workspace import new_run_dir
+from strainline.workspace import new_run_dir, staged
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,6 +113,14 @@ def instrument_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     return properties.machine_bias(_clean(spark, tables_dir), read_table(spark, tables_dir, "watch_folders"))
 
 
+def machine_drift_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When did a machine begin to read higher or lower than usual?"""
+    clean = staged(_clean(spark, tables_dir), "clean")
+    machines = properties.machines_of_files(clean, read_table(spark, tables_dir, "watch_folders"))
+    scores = properties.stress_scores(clean).filter(F.col("timestamp_start").isNotNull())
+    return drift.drift_signals(scores.join(machines, "source_file"))
+
+
 EXTRUSION_DIRECTION_RATIO_SQL = (
     "WITH"
     + _DEDUP_CTE
