@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from strainline.functions.time import ntz_as_utc, seconds_between
 from strainline.layout import DEFAULT_LAYOUT
-from strainline.operators import audits
+from strainline.operators import audits, overlaps, store
 from strainline.operators import manifest as mf
-from strainline.operators import store
 from strainline.operators import structure as st
 from strainline.plans.extraction import parse_reports
 from strainline.sinks.manifest_store import ManifestStore, new_run_id
@@ -210,6 +209,11 @@ def duplicate_content_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.duplicate_content_groups(rp.scan_reports(listing, folders))
 
 
+def partly_equal_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted reports that hold mostly the same specimens as another one."""
+    return overlaps.partly_equal(overlaps.row_sets(parsed_reports(spark, tables_dir)))
+
+
 def footer_disagreement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted report: how many printed footer statistics disagree with its rows.
 
