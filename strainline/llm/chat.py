@@ -34,7 +34,8 @@ def perspectives(
     A dialogue is one part, 0, whatever its turn numbers.  Only one of more than
     PART_CHARS characters continues in further parts, so that it is spread over
     tasks: see :func:`long_parts`.  Turns of equal number are ordered by speaker
-    and text, and repeated turns are kept.  A null text is empty and a null
+    and text, and repeated turns are kept.  Marks of turns that stand in a text
+    are written without their bars, so that no text can open or end a turn.  A null text is empty and a null
     speaker is called ``unknown``.  A turn without a number or a dialogue id is
     a part of its own, as nothing tells where it belongs; its ``part`` is null.
     Dialogues with only system turns have no speaker and give no row.
@@ -46,7 +47,7 @@ def perspectives(
         F.struct(
             F.col(turn).alias("turn"),
             F.coalesce(F.col(speaker), F.lit(UNNAMED)).alias("speaker"),
-            F.coalesce(F.col(text), F.lit("")).alias("text"),
+            plain(F.coalesce(F.col(text), F.lit(""))).alias("text"),
         ).alias("_turn"),
     )
     sizes = rows.filter("_lone is null").groupBy("conv_id").agg(F.sum(turn_chars()).alias("chars"))
@@ -126,6 +127,11 @@ def long_parts(turns: DataFrame) -> DataFrame:
     return parts.join(shared, "conv_id").select("conv_id", "part", F.concat(opening, "_turns").alias("_turns"), "_speakers")
 
 
+def plain(text: Column) -> Column:
+    """A text in which the marks that open and end turns have lost their meaning."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<$1>")
+
+
 def header(name: Column, own: Column) -> Column:
     """The opening of a turn; characters that would end the name early become underscores."""
     named = F.concat(F.lit("user name="), F.regexp_replace(name, r"[\s<>|]", "_"))

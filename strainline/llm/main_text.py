@@ -28,30 +28,44 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_TAGS = {"article", "main"}
-BOILERPLATE_TAGS = set("nav footer aside form menu dialog button select textarea".split())
+BOILERPLATE_TAGS = set("nav footer aside menu dialog button select textarea".split())
+
+
+def naming(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[^a-z])(?:{words})(?:$|[^a-z])")
+
+
 #: Words in a class, id or role that name parts of a page other than its article.
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter"
-    r"|subscribe|social|share|sharing|related|recommend\w*|sidebar|widget|menu|nav\w*|breadcrumbs?|footer|masthead"
-    r"|comments?|replies|respond|disqus|login|search|pagination|contentinfo|complementary)(?:$|[^a-z])"
+BOILERPLATE_NAMES = naming(
+    r"ads?|advert\w*|sponsor\w*|cookies?|consent|popup|modal|newsletter|subscribe|social|share|sharing|breadcrumbs?"
+    r"|footer|masthead|comments?|replies|respond|disqus|login|pagination|contentinfo|complementary"
 )
+#: Words that name such parts as well as layouts and sections of an article.
+UNCLEAR_NAMES = naming(r"promo\w*|banner|notice|related|recommend\w*|sidebar|widget|menu|nav\w*|search")
+#: Names that tell what an element has around or in it, not what it is.
+LAYOUT_NAMES = re.compile(r"\b(?:has|with|without|no)-[\w-]+")
 
 #: The classifier: what each property adds to the log-odds that a block is article text.
-WEIGHTS = {"bias": -0.5, "content": 3.0, "boilerplate": -8.0, "linked": -3.0, "word": 0.1, "sentence": 0.5}
+WEIGHTS = {"bias": -0.5, "content": 3.0, "boilerplate": -8.0, "unclear": -3.5, "linked": -3.0, "word": 0.1, "sentence": 0.5}
 MAX_COUNTED_WORDS = 30
 #: Prices of labelling two neighbours differently.
 NEXT_EDGE, SIBLING_EDGE = 0.5, 1.0
 
 
 class Blocks(HTMLParser):
-    """Collects the visible blocks of a page as [text, characters in links, element, log-odds of its place]."""
+    """Collects the visible blocks of a page as [text, characters in links, parent, inside the article, parts].
+
+    Parts are the elements around a block that are named like boilerplate; ``clear``
+    tells by their number whether the name leaves no doubt.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[list] = []
         self.elements = 0
-        # Open elements: tag, number, unseen, inside the article, parts that are boilerplate, inside a link.
-        self.open: list[tuple] = [("", 0, False, False, 0, False)]
+        self.clear: list[bool] = []
+        # Open elements: tag, number, unseen, inside the article, parts, inside a link.
+        self.open: list[tuple] = [("", 0, False, False, (), False)]
         self.ended = True
 
     def end_head(self) -> None:
@@ -70,15 +84,18 @@ class Blocks(HTMLParser):
             return
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.open[-1][0] == tag:
             self.open.pop()
-        _, number, unseen, content, boilerplate, linked = self.open[-1]
+        _, number, unseen, content, parts, linked = self.open[-1]
         if tag not in INLINE:
             self.elements += 1
             number = self.elements
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        outside = tag in BOILERPLATE_TAGS or tag == "header" and not content
+        names = "" if tag in ("html", "body") else LAYOUT_NAMES.sub("", names)
+        clear = tag in BOILERPLATE_TAGS or tag == "header" and not content or bool(BOILERPLATE_NAMES.search(names))
+        if clear or tag == "form" or UNCLEAR_NAMES.search(names):
+            parts += (len(self.clear),)
+            self.clear.append(clear)
         self.open.append((
-            tag, number, unseen or tag in UNSEEN, content or tag in CONTENT_TAGS,
-            boilerplate + bool(outside or names and BOILERPLATE_NAMES.search(names)), linked or tag == "a",
+            tag, number, unseen or tag in UNSEEN, content or tag in CONTENT_TAGS, parts, linked or tag == "a",
         ))
 
     def handle_endtag(self, tag: str) -> None:
@@ -92,21 +109,45 @@ class Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.end_head()
-        _, _, unseen, content, boilerplate, linked = self.open[-1]
+        _, _, unseen, content, parts, linked = self.open[-1]
         if unseen:
             return
         if self.ended:
             if not data.strip():
                 return
             block = next(x for x in reversed(self.open) if x[0] not in INLINE)
-            place = WEIGHTS["content"] * content + WEIGHTS["boilerplate"] * min(boilerplate, 2)
             parent = self.open[self.open.index(block) - 1][1] if len(self.open) > 1 else 0
-            self.found.append([[], 0, parent, place])
+            self.found.append([[], 0, parent, content, parts])
             self.ended = False
         self.found[-1][0].append(data)
         self.found[-1][1] += linked * len(data.strip())
 
 
+def places(found: list[list], lengths: list[int], clear: list[bool]) -> list[float]:
+    """What the place of each block adds to its log-odds.
+
+    An element with an unclear name is no part of its own if it holds more than
+    half of the text and no article lies outside it: then it is the page.
+    """
+    inside, articles = [0] * len(clear), [0] * len(clear)
+    total = article = 0
+    for (*_, content, parts), length in zip(found, lengths):
+        if any(clear[part] for part in parts):
+            continue
+        total, article = total + length, article + length * content
+        for part in parts:
+            inside[part] += length
+            articles[part] += length * content
+    page = [2 * n > total and of == article for n, of in zip(inside, articles)]
+    out = []
+    for *_, content, parts in found:
+        weights = [
+            WEIGHTS["boilerplate" if clear[part] or not content else "unclear"] for part in parts if clear[part] or not page[part]
+        ]
+        out.append(WEIGHTS["content"] * content + sum(sorted(weights)[:2]))
+    return out
+
+
 def log_odds(text: str, linked: int, place: float) -> float:
     """How likely a block is article text: its place, length, links and punctuation."""
     return (
@@ -181,10 +222,11 @@ def page_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     texts = [" ".join("".join(parts).split()) for parts, *_ in parser.found]
-    gains = [log_odds(text, linked, place) for text, (_, linked, _, place) in zip(texts, parser.found)]
+    around = places(parser.found, list(map(len, texts)), parser.clear)
+    gains = [log_odds(text, found[1], place) for text, found, place in zip(texts, parser.found, around)]
     edges = [(k - 1, k, NEXT_EDGE) for k in range(1, len(texts))]
     latest: dict[int, int] = {}
-    for k, (_, _, parent, _) in enumerate(parser.found):
+    for k, (_, _, parent, *_) in enumerate(parser.found):
         if parent in latest:
             edges.append((latest[parent], k, SIBLING_EDGE))
         latest[parent] = k

@@ -55,7 +55,6 @@ MIN_LOG_ODDS, MIN_ERRORS = 2.5, 3.0
 #: Letters in the beginnings of words that are learned.
 BEGINNINGS = range(5, 9)
 ANY_ENDING = "*"
-MAX_LEARNED = 10_000
 _WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -227,8 +226,6 @@ def learned_insults(sample: DataFrame) -> dict[str, float]:
         .filter("first < last")
         .select("word", F.log(share("toxic") / share("clean")).alias("weight"), error.alias("error"))
         .filter((F.col("weight") >= MIN_LOG_ODDS) & (F.col("weight") >= MIN_ERRORS * F.col("error")))
-        .orderBy(F.desc("weight"), "word")
-        .limit(MAX_LEARNED)
     )
     learned = {row["word"]: row["weight"] for row in rows.collect()}
     discard(counts)

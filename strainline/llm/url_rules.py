@@ -24,7 +24,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strainline.llm.rows import free_name
 
 #: Keys looked at for each range when its bounds are chosen; they affect balance, not results.
 SAMPLE_PER_RANGE = 30
@@ -62,14 +61,14 @@ def url_verdicts(urls: DataFrame, rules: DataFrame, url: str = "url", default: s
     """
     spark = urls.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    others = [c for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     rows = urls.select(
-        *(urls[c] for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")),
-        url_host(urls[url]).alias("host"),
-        url_path(urls[url]).alias("path"),
+        F.struct(F.lit(None).cast("int"), *(F.col(f"`{c}`") for c in others)).alias("given"),
+        url_host(F.col(f"`{url}`")).alias("host"),
+        url_path(F.col(f"`{url}`")).alias("path"),
     )
-    key = free_name(rows, "_key")
-    rows = rows.withColumn(key, F.concat(host_key(F.col("host")), "path"))
-    bounds = range_bounds(rows.select(key), ranges)
+    rows = rows.withColumn("key", F.concat(host_key(F.col("host")), "path"))
+    bounds = range_bounds(rows.select("key"), ranges)
 
     lowest = lambda keys: np.searchsorted(bounds, keys.to_numpy(object), "left")
     highest = lambda keys: np.searchsorted(bounds, keys.to_numpy(object), "right")
@@ -83,34 +82,33 @@ def url_verdicts(urls: DataFrame, rules: DataFrame, url: str = "url", default: s
         ends = np.where(keys == "", len(bounds), highest(after))
         return pd.Series([list(range(a, b + 1)) for a, b in zip(lowest(keys), ends)])
 
-    place, at, order = (free_name(rows, name) for name in ("_range", "_at", "_kind"))
     fixed = rules.select(
-        host_key(F.lower("host")).alias(at),
+        host_key(F.lower("host")).alias("at"),
         F.concat("host", "path").alias("rule"),
         F.col("path").alias("path"),
         F.length("host").alias("host_length"),
         "verdict",
     )
     events = rows.withColumn(
-        place, F.pandas_udf(url_range, "int")(key, F.abs(F.hash(F.monotonically_increasing_id())))
-    ).withColumns({order: F.lit(1), at: F.col(key)}).unionByName(
+        "range", F.pandas_udf(url_range, "int")("key", F.abs(F.hash(F.monotonically_increasing_id())))
+    ).withColumn("is_url", F.lit(1)).withColumnRenamed("key", "at").unionByName(
         fixed.select(
-            F.explode(F.pandas_udf(rule_ranges, "array<int>")(at)).alias(place),
-            F.lit(0).alias(order),
-            at,
+            F.explode(F.pandas_udf(rule_ranges, "array<int>")("at")).alias("range"),
+            F.lit(0).alias("is_url"),
+            "at",
             "path",
-            F.struct("rule", "path", "host_length", "verdict").alias("_rule"),
+            F.struct("rule", "path", "host_length", "verdict").alias("about"),
         ),
         allowMissingColumns=True,
     )
-    kept = [c for c in rows.columns if c != key]
-    schema = urls_schema(rows.select(*kept))
+    kept = ["given", "host", "path"]
+    schema = rows.select(kept).schema.add("rule", "string").add("verdict", "string")
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, active = None, []
         for batch in batches:
             found = []
-            events = (batch.column(name).to_pylist() for name in (place, order, at, "path", "_rule"))
+            events = (batch.column(name).to_pylist() for name in ("range", "is_url", "at", "path", "about"))
             for number, is_url, where, path, rule in zip(*events):
                 if number != here:
                     here, active = number, []
@@ -120,17 +118,18 @@ def url_verdicts(urls: DataFrame, rules: DataFrame, url: str = "url", default: s
                     found.append(longest([r for _, r in active if path.startswith(r["path"])]))
                 else:
                     active.append((where, rule))
-            urls = batch.filter(pc.equal(batch.column(order), 1)).select(kept)
+            urls = batch.filter(pc.equal(batch.column("is_url"), 1)).select(kept)
             answers = [[r and r["rule"] for r in found], [r["verdict"] if r else default for r in found]]
             yield pa.RecordBatch.from_arrays(
                 [*urls.columns, *(pa.array(x, pa.string()) for x in answers)], [*kept, "rule", "verdict"]
             )
 
-    return (
-        events.repartitionById(len(bounds) + 1, F.col(place))
-        .sortWithinPartitions(place, at, order)
+    judged = (
+        events.repartitionById(len(bounds) + 1, F.col("range"))
+        .sortWithinPartitions("range", "at", "is_url")
         .mapInArrow(sweep, schema)
     )
+    return judged.select(*(F.col(f"given.`{c}`") for c in others), "host", "path", "rule", "verdict")
 
 
 def longest(rules: list) -> dict | None:
@@ -138,12 +137,10 @@ def longest(rules: list) -> dict | None:
     return min(rules, key=lambda r: (-len(r["rule"]), -r["host_length"], r["verdict"]), default=None)
 
 
-def urls_schema(rows: DataFrame) -> str:
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields]
-    return ", ".join([*fields, "rule string", "verdict string"])
-
-
 def range_bounds(keys: DataFrame, ranges: int) -> np.ndarray:
     """Sorted keys that cut the rows into ranges of about equal size; a frequent key may repeat."""
-    picked = keys.orderBy(F.rand(7)).limit(SAMPLE_PER_RANGE * ranges).toPandas().iloc[:, 0]
+    wanted = SAMPLE_PER_RANGE * ranges
+    # Twice as many as needed are drawn, so that tasks send no more than that between them.
+    drawn = keys.sample(min(1.0, 2 * wanted / max(keys.count(), 1)), seed=7)
+    picked = drawn.orderBy(F.rand(7)).limit(wanted).toPandas().iloc[:, 0]
     return picked.sort_values().to_numpy(object)[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE]
