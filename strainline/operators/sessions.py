@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strainline.functions.time import ntz_as_utc, utc_wall_time
-from strainline.workspace import ensure_checkpoint_dir
+from strainline.workspace import ensure_checkpoint_dir, staged
 
 _SUMMARY = T.StructType(
     [
@@ -163,3 +163,32 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: float, partitions:
     return labelled.withColumn("session_start", utc_wall_time(F.timestamp_micros("_s"))).drop(
         "_k", "_t", "_s"
     )
+
+
+def overlapping(sessions: DataFrame) -> DataFrame:
+    """Pairs of sessions of different operators that have an instant in common, both ends included.
+
+    ``sessions`` has operator, session_start and session_end.  Of two such
+    sessions one starts while the other runs.  Each session is therefore listed
+    under every hour that it touches and looked up under the hour of the other's
+    start, so that only sessions of one hour meet and no pair is found twice.
+    """
+    hour = lambda ts: F.floor(F.unix_micros(ntz_as_utc(F.col(ts))) / 3_600_000_000)
+    sessions = staged(sessions.select("operator", "session_start", "session_end"), "sessions")
+    running = sessions.withColumn("hour", F.explode(F.sequence(hour("session_start"), hour("session_end")))).alias("a")
+    starting = sessions.withColumn("hour", hour("session_start")).alias("b")
+    a, b = (lambda name, side=side: F.col(f"{side}.{name}") for side in "ab")
+    during = (a("session_start") <= b("session_start")) & (b("session_start") <= a("session_end"))
+    # Of two sessions that start together, each starts while the other runs.
+    once = (a("session_start") < b("session_start")) | (a("operator") < b("operator"))
+    pairs = running.join(starting, (a("hour") == b("hour")) & (a("operator") != b("operator")) & during & once)
+    first = a("operator") < b("operator")
+    pick = lambda name, own: F.when(first == own, a(name)).otherwise(b(name))
+    return pairs.select(
+        pick("operator", True).alias("operator"),
+        pick("session_start", True).alias("session_start"),
+        pick("operator", False).alias("other_operator"),
+        pick("session_start", False).alias("other_start"),
+        b("session_start").alias("overlap_start"),
+        F.least(a("session_end"), b("session_end")).alias("overlap_end"),
+    )

@@ -49,13 +49,10 @@ def scope_census(listing: DataFrame, folders: DataFrame) -> DataFrame:
 def duplicate_content_groups(files: DataFrame) -> DataFrame:
     """Non-empty files whose bytes equal another file's, with their group's first member.
 
-    Only files whose size another file shares are read and hashed.  They are
-    grouped by SHA-256 and length of their content rather than by the content
-    itself, so only a short key is shuffled, and hashed once.
+    Every file is hashed where it is read, and grouped by SHA-256 and length of
+    its content, so that only these short keys are shuffled.
     """
-    sized = files.filter(F.col("size") > 0)
-    shared = sized.groupBy("size").agg(F.count(F.lit(1)).alias("_files")).filter("_files > 1").select("size")
-    keyed = sized.join(shared, "size", "left_semi").select(
+    keyed = files.filter(F.col("size") > 0).select(
         "bucket", "source_file", F.sha2("content", 256).alias("_h"), F.length("content").alias("_n")
     )
     keyed = staged(keyed, "hashes")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strainline.functions.time import utc_month
 from strainline.operators import drift, iterative, properties, results
-from strainline.operators.sessions import sessionize
+from strainline.operators.sessions import overlapping, sessionize
 from strainline.sinks.results_table import ResultsTable
 from strainline.sources.tables import read_table
 from strainline.workspace import new_run_dir, staged
@@ -239,6 +239,21 @@ def test_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+OVERLAPPING_SESSIONS_SQL = (
+    "WITH s AS ("
+    + TEST_SESSIONS_SQL
+    + """)
+SELECT a.operator, a.session_start, b.operator AS other_operator, b.session_start AS other_start,
+       greatest(a.session_start, b.session_start) AS overlap_start, least(a.session_end, b.session_end) AS overlap_end
+FROM s a JOIN s b ON a.operator < b.operator AND a.session_start <= b.session_end AND b.session_start <= a.session_end"""
+)
+
+
+def overlapping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which operators tested at the same time?"""
+    return overlapping(test_sessions(spark, tables_dir))
+
+
 ROLLING_STRESS_TREND_SQL = (
     "WITH"
     + _DEDUP_CTE

@@ -13,6 +13,7 @@ CASES = [
     (rr.operator_daily_counts, rr.OPERATOR_DAILY_COUNTS_SQL),
     (rr.humidity_band_stats, rr.HUMIDITY_BAND_STATS_SQL),
     (rr.test_sessions, rr.TEST_SESSIONS_SQL),
+    (rr.overlapping_sessions, rr.OVERLAPPING_SESSIONS_SQL),
     (rr.rolling_stress_trend, rr.ROLLING_STRESS_TREND_SQL),
     (rr.stress_humidity_fit, rr.STRESS_HUMIDITY_FIT_SQL),
     (rr.top_pellets_by_tests, rr.TOP_PELLETS_BY_TESTS_SQL),
