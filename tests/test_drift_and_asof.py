@@ -1,7 +1,6 @@
 """Drift signals against one loop over all rows, and as-of joins against a search of all facts."""
 
 import datetime as dt
-import os
 import random
 
 import pytest
