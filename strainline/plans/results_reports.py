@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainline.functions.time import utc_month
-from strainline.operators import drift, iterative, properties, results
+from strainline.operators import dependencies, drift, iterative, properties, results
 from strainline.operators.sessions import overlapping, sessionize
+from strainline.sinks import storage
 from strainline.sinks.results_table import ResultsTable
 from strainline.sources.tables import read_table
 from strainline.workspace import new_run_dir, staged
@@ -318,6 +319,34 @@ def top_pellets_by_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return properties.top_pellets(_clean(spark, tables_dir))
 
 
+#: Entries of a test that are typed in or tell its conditions.
+TEST_ENTRIES = [
+    "source_file",
+    "pellet_id",
+    "extrusion_id",
+    "test_direction",
+    "sample_thickness_mm",
+    "relative_humidity_pct",
+    "user_initials",
+]
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Which entries of a test determine others?  The rows that break this are likely typing errors.
+
+    Writes those rows, with the dependency that each breaks, to
+    ``<target>/breaking_rows``.  ``target`` is a new folder; by default, one
+    under the shared checkpoint folder.
+    """
+    clean = staged(_clean(spark, tables_dir), "clean")
+    counts = dependencies.value_counts(clean, TEST_ENTRIES)
+    found = dependencies.find_dependencies(counts, TEST_ENTRIES)
+    wrong = dependencies.breaking_rows(clean, counts, TEST_ENTRIES, found)
+    wrong.write.parquet(storage.join(target or new_run_dir(spark, "dependencies"), "breaking_rows"))
+    schema = "determinant array<string>, dependent string, counted long, breaking long"
+    return spark.createDataFrame([(list(d.determinant), d.dependent, d.counted, d.breaking) for d in found], schema)
+
+
 REPEATED_LOADS_SQL = """
 WITH c AS (
   SELECT source_file, processed_at, count(*) AS copies FROM results_history
