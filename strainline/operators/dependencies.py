@@ -10,9 +10,10 @@ value combinations, so a value held by many rows weighs no more than a rare one.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from strainline.workspace import staged
@@ -29,8 +30,13 @@ class Dependency:
 
 
 def value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Each distinct combination of ``columns`` with its number of rows ``n``, stored."""
-    return staged(rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")), "value-counts")
+    """Each distinct combination of ``columns`` with its number of rows ``n``, stored.
+
+    A small table is spread over all cores, as the search multiplies its rows.
+    """
+    counts = staged(rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")), "value-counts")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return counts.repartition(cores) if counts.rdd.getNumPartitions() < cores else counts
 
 
 def find_dependencies(counts: DataFrame, columns: list[str], percent: int = 1) -> list[Dependency]:
@@ -83,24 +89,26 @@ def breaking_rows(rows: DataFrame, counts: DataFrame, columns: list[str], found:
     )
 
 
-def _masked(columns: list[str], kept: tuple[str, ...] | list[str]) -> Column:
-    """The values of the ``kept`` columns, in a struct that has a field for every column."""
-    return F.struct(*(F.when(F.lit(c in kept), F.col(c)).alias(c) for c in columns))
-
-
 def _with_pairs(counts: DataFrame, columns: list[str], pairs: list[tuple[tuple[str, ...], str]]) -> DataFrame:
     """``counts`` once per pair that it has all values for: ``pair``, the determinant's ``key``, the dependent ``value``."""
-    entries = [
-        F.when(
-            F.forall(F.array(*(F.col(c).isNull() for c in (*chosen, other))), lambda missing: ~missing),
-            F.struct(F.lit(k).alias("pair"), _masked(columns, chosen).alias("key"), _masked(columns, [other]).alias("value")),
-        )
+    bit = {c: 1 << k for k, c in enumerate(columns)}
+    table = F.array(*(
+        F.struct(F.lit(k).alias("pair"), F.lit(sum(bit[c] for c in chosen)).alias("_key"), F.lit(bit[other]).alias("_value"))
         for k, (chosen, other) in enumerate(pairs)
-    ]
-    return counts.select("*", F.inline(F.array_compact(F.array(*entries))))
+    ))
+    missing = reduce(Column.bitwiseOR, (F.when(F.col(c).isNull(), bit[c]).otherwise(0) for c in columns))
+    # A struct has a field for every column, so that all pairs share one schema.
+    only = lambda kept: F.struct(*(F.when(F.col(kept).bitwiseAND(bit[c]) != 0, F.col(c)).alias(c) for c in columns))
+    complete = F.col("_missing").bitwiseAND(F.col("_key").bitwiseOR(F.col("_value"))) == 0
+    return (
+        counts.withColumn("_missing", missing)
+        .select("*", F.inline(table))
+        .filter(complete)
+        .select(*counts.columns, "pair", only("_key").alias("key"), only("_value").alias("value"))
+    )
 
 
-def _groups(counts: DataFrame, columns: list[str], pairs: list[tuple[tuple[str, ...], str]]):
+def _groups(counts: DataFrame, columns: list[str], pairs: list[tuple[tuple[str, ...], str]]) -> GroupedData:
     """Rows per pair, key and value, grouped by pair and key."""
     values = _with_pairs(counts, columns, pairs).groupBy("pair", "key", "value").agg(F.sum("n").alias("n"))
     return values.groupBy("pair", "key")
