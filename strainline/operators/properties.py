@@ -45,6 +45,20 @@ def property_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def scaled_materials(summary: DataFrame) -> DataFrame:
+    """Each material (pellet and direction) that has all six means, as a ``place`` with one axis per measurement.
+
+    Means are divided by their standard deviation over the direction's
+    materials; a measurement in which these don't differ is 0 for all.
+    """
+    means = summary.groupBy("pellet_id", "direction").agg(
+        *(F.max(F.when(F.col("measurement") == m, F.col("mean"))).alias(m) for m in MEASUREMENTS)
+    ).dropna(subset=list(MEASUREMENTS))
+    spread = means.groupBy("direction").agg(*(F.stddev_samp(m).alias(f"_{m}") for m in MEASUREMENTS))
+    scaled = (F.when(F.col(f"_{m}") > 0, F.col(m) / F.col(f"_{m}")).otherwise(0.0) for m in MEASUREMENTS)
+    return means.join(F.broadcast(spread), "direction").select("pellet_id", "direction", F.array(*scaled).alias("place"))
+
+
 def machines_of_files(results: DataFrame, folders: DataFrame) -> DataFrame:
     """The machine of each source file whose name lies in the watch folders of exactly one."""
     return (

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainline.functions.time import utc_month
+from strainline.layout import MEASUREMENTS
 from strainline.operators import dependencies, drift, iterative, properties, results
+from strainline.operators.neighbours import nearest_others
 from strainline.operators.sessions import overlapping, sessionize
 from strainline.sinks import storage
 from strainline.sinks.results_table import ResultsTable
@@ -77,6 +79,35 @@ def pellet_property_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return properties.property_summary(_clean(spark, tables_dir))
 
 
+SIMILAR_MATERIALS_SQL = (
+    "WITH p AS ("
+    + PELLET_PROPERTY_SUMMARY_SQL
+    + """),
+s AS (
+  SELECT *, stddev_samp(mean) OVER (PARTITION BY direction, measurement) AS spread
+  FROM p WHERE (pellet_id, direction) IN (SELECT (pellet_id, direction) FROM p GROUP BY ALL HAVING count(*) = 6)
+),
+d AS (
+  SELECT a.pellet_id, a.direction, b.pellet_id AS other_pellet_id,
+         sqrt(sum(CASE WHEN a.spread > 0 THEN ((a.mean - b.mean) / a.spread) ** 2 ELSE 0 END)) AS distance
+  FROM s a JOIN s b ON a.direction = b.direction AND a.measurement = b.measurement AND a.pellet_id <> b.pellet_id
+  GROUP BY ALL
+)
+SELECT pellet_id, direction, CAST(row_number() OVER near AS INTEGER) AS rank, other_pellet_id, distance
+FROM d WINDOW near AS (PARTITION BY pellet_id, direction ORDER BY distance, other_pellet_id)
+QUALIFY rank <= 5"""
+)
+
+
+def similar_materials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which five pellet batches behave most like each one, as substitutes when it runs out?"""
+    materials = properties.scaled_materials(pellet_property_summary(spark, tables_dir))
+    points = materials.withColumnsRenamed({"direction": "kind", "pellet_id": "key"})
+    return nearest_others(points, axes=len(MEASUREMENTS)).select(
+        F.col("key").alias("pellet_id"), F.col("kind").alias("direction"), "rank", F.col("other").alias("other_pellet_id"), "distance"
+    )
+
+
 INSTRUMENT_BIAS_SQL = (
     "WITH"
     + _DEDUP_CTE

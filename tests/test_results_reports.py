@@ -19,6 +19,7 @@ CASES = [
     (rr.top_pellets_by_tests, rr.TOP_PELLETS_BY_TESTS_SQL),
     (rr.repeated_loads, rr.REPEATED_LOADS_SQL),
     (rr.instrument_bias, rr.INSTRUMENT_BIAS_SQL),
+    (rr.similar_materials, rr.SIMILAR_MATERIALS_SQL),
 ]
 
 
