@@ -257,3 +257,17 @@ def test_batches_are_bounded_and_numbered_from_zero(spark):
     sizes = {r.batch: r["count"] for r in in_batches(files, 100).groupBy("batch").count().collect()}
     assert sizes == {**{n: 100 for n in range(10)}, 10: 3}
     assert in_batches(files.limit(0), 100).count() == 0
+
+
+def test_small_batches_are_ingested_together_and_kept_apart(spark, monkeypatch):
+    root = _store({f"in/{k}.csv": b"" for k in range(9)})
+    columns = "folder_id long, bucket string, machine string, watch_prefix string, processed_prefix string, failed_prefix string, target_table string"
+    folders = spark.createDataFrame([(1, "b", "m", "in/", "done/", "bad/", "t")], columns)
+    manifests = ManifestStore(tempfile.mkdtemp())
+    together = []
+    ingest = Backfill.ingest
+    monkeypatch.setattr(Backfill, "ingest", lambda job, files, parts, *a: together.append(parts) or ingest(job, files, parts, *a))
+    got = Backfill(root, folders, ResultsTable(tempfile.mkdtemp()), manifests, batch_files=2).outcome(spark)
+    assert sorted(r["count"] for r in got.groupBy("batch").count().collect()) == [1, 2, 2, 2, 2]
+    assert [len(parts) for parts in together] == [5]
+    assert all(manifests.has_mark(part, "_COMMITTED") for part in together[0])
