@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from strainline.layout import RESULT_COLUMNS, RESULT_SCHEMA
 from strainline.plans import extraction as ex
 from strainline.plans.ingestion import Backfill, in_batches
-from strainline.sinks import storage
+from strainline.sinks import routing, storage
 from strainline.sinks.manifest_store import ManifestStore
 from strainline.sinks.results_table import CatalogTable, ResultsTable
 from strainline.sinks.routing import ARRIVING, execute_moves, unsettled
@@ -271,3 +271,13 @@ def test_small_batches_are_ingested_together_and_kept_apart(spark, monkeypatch):
     assert sorted(r["count"] for r in got.groupBy("batch").count().collect()) == [1, 2, 2, 2, 2]
     assert [len(parts) for parts in together] == [5]
     assert all(manifests.has_mark(part, "_COMMITTED") for part in together[0])
+
+
+def test_moves_are_dealt_to_all_cores(spark, monkeypatch):
+    root = _store({f"in/{k}.csv": b"x" for k in range(40)})
+    written = []
+    stage = routing.staged
+    monkeypatch.setattr(routing, "staged", lambda rows, purpose: written.append(stage(rows, purpose)) or written[-1])
+    moves = execute_moves(_moves(spark, *((f"in/{k}.csv", f"done/{k}.csv", 1) for k in range(40))), root)
+    assert moves.filter("moved").count() == 40
+    assert all(len(step.inputFiles()) >= 4 for step in written[1:])
