@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -253,3 +254,13 @@ def test_every_reason_occurs_at_sf001(spark, data_dir):
 def test_day_first_layout_prefers_the_day(spark, first, read):
     files = _files(spark, {"t.csv": _golden_with_times([first]).encode()})
     assert ex.specimens(ex.parse_reports(files, DAY_FIRST_LAYOUT), "inferred").first().timestamp_start == read
+
+
+def test_a_cell_is_cut_and_parsed_once(spark):
+    from strainline.functions.numbers import to_sample
+    from strainline.functions.timestamps import candidates
+
+    plan = lambda column: spark.range(1).select(F.col("id").cast("string").alias("c")).select(column.alias("v"))._jdf.queryExecution().analyzed().toString()
+    readings = plan(candidates(F.col("c")))
+    assert readings.count("regexp_extract_all(") + readings.count("split(") == 1
+    assert len(re.findall(r"try_cast\(c#\d+ as double\)", plan(to_sample(F.col("c"))[0]))) == 1
