@@ -16,7 +16,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from strainline.workspace import staged
+from strainline.workspace import staged, tasks_for
+
+#: Value combinations in one task at most.  A task multiplies them by up to 140 column sets and keeps the groups in memory.
+COMBINATIONS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -32,11 +35,10 @@ class Dependency:
 def value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Each distinct combination of ``columns`` with its number of rows ``n``, stored.
 
-    A small table is spread over all cores, as the search multiplies its rows.
+    They are dealt to tasks by their number, as the search multiplies them.
     """
     counts = staged(rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")), "value-counts")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return counts.repartition(cores) if counts.rdd.getNumPartitions() < cores else counts
+    return counts.repartition(tasks_for(counts, COMBINATIONS_PER_TASK))
 
 
 def find_dependencies(counts: DataFrame, columns: list[str], percent: int = 1) -> list[Dependency]:

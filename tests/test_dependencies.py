@@ -56,3 +56,11 @@ def test_breaking_row_is_the_rare_spelling(spark):
     counts = value_counts(none, ["pellet", "film"])
     assert find_dependencies(counts, ["pellet", "film"]) == []
     assert breaking_rows(none, counts, ["pellet", "film"], []).columns == ["determinant", "dependent", *df.columns]
+
+
+def test_value_combinations_are_dealt_by_number(spark, monkeypatch):
+    from strainline.operators import dependencies
+
+    monkeypatch.setattr(dependencies, "COMBINATIONS_PER_TASK", 10)
+    counts = dependencies.value_counts(spark.range(100).selectExpr("id AS a", "id % 3 AS b"), ["a", "b"])
+    assert counts.count() == 100 and counts.rdd.getNumPartitions() == 10
