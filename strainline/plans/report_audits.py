@@ -169,13 +169,13 @@ def timestamp_mode_disagreements(spark: SparkSession, tables_dir: str) -> DataFr
     accepted = F.col("strict_reason").isNull() & F.col("inferred_reason").isNull()
     df = parsed_reports(spark, tables_dir)
     rows = st.explode_rows(df, F.when(accepted, F.col("typed_rows")), "row_index", "bucket", "source_file")
-    return rows.filter(F.col("sample").isNotNull() & ~F.col("ts_strict").eqNullSafe(F.col("ts_inferred"))).select(
+    return rows.filter(F.col("sample").isNotNull() & ~F.col("ts.strict").eqNullSafe(F.col("ts.inferred"))).select(
         "bucket",
         "source_file",
         "row_index",
-        F.col("ts_text").alias("raw_text"),
-        F.col("ts_strict").alias("strict_ts"),
-        F.col("ts_inferred").alias("inferred_ts"),
+        F.col("ts.text").alias("raw_text"),
+        F.col("ts.strict").alias("strict_ts"),
+        F.col("ts.inferred").alias("inferred_ts"),
     )
 
 
@@ -193,7 +193,7 @@ def ambiguous_date_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_to_test_delay(spark: SparkSession, tables_dir: str, late_hours: float = 48.0) -> DataFrame:
     """Hours from a report's last test to its upload, with late uploads flagged."""
     parsed = parsed_reports(spark, tables_dir, rp.STREAM)
-    times = F.transform(F.filter("typed_rows", lambda t: t["sample"].isNotNull()), lambda t: t["ts_strict"])
+    times = F.transform(F.filter("typed_rows", lambda t: t["sample"].isNotNull()), lambda t: t["ts"]["strict"])
     last = parsed.select("bucket", "source_file", "updated", "strict_reason", F.array_max(times).alias("last_test"))
     last = st.keep_where(last, F.col("strict_reason").isNull() & F.col("last_test").isNotNull())
     delay = seconds_between(F.col("updated"), ntz_as_utc(F.col("last_test"))) / 3600.0

@@ -264,3 +264,27 @@ def test_a_cell_is_cut_and_parsed_once(spark):
     readings = plan(candidates(F.col("c")))
     assert readings.count("regexp_extract_all(") + readings.count("split(") == 1
     assert len(re.findall(r"try_cast\(c#\d+ as double\)", plan(to_sample(F.col("c"))[0]))) == 1
+
+
+def test_rows_are_typed_in_one_pass(spark):
+    parsed = ex.parse_reports(_files(spark, {"t.csv": GOLDEN.encode()}))
+    assert "update_fields(" not in parsed._jdf.queryExecution().analyzed().toString()
+
+
+def test_lines_and_cells_with_and_without_quotes(spark):
+    from strainline.functions.csv import read_table
+    from strainline.functions.text import split_physical_lines
+
+    # Made-up texts: each kind of line end, then cells that are quoted, empty, missing or never closed.
+    texts = ["", "\n", "a\r\nb\rc\n\r\n", "a\x0bb\x1dc\x85d\u2028e\r\r\n", "a\n\r"]
+    lines = spark.createDataFrame([(t,) for t in texts], "t string").select(split_physical_lines(F.col("t"))).collect()
+    assert [r[0] for r in lines] == [t.splitlines() for t in texts]
+
+    tables = {
+        "a,b,,\n \t\n\n1,2": [["a", "b", "", ""], ["1", "2"]],
+        'a,"b,\n""c"" ",\n1,2"': [["a", 'b,\n"c" ', ""], ["1", '2"']],
+        'a,"b\n1,2': [["a", None], ["1", "2"]],
+        "": [],
+    }
+    cells = spark.createDataFrame([(t,) for t in tables], "t string").select(read_table(F.col("t"))).collect()
+    assert [r[0] for r in cells] == list(tables.values())
