@@ -11,7 +11,8 @@ from strainline.sinks import routing, storage
 from strainline.sinks.manifest_store import ManifestStore
 from strainline.sinks.results_table import CatalogTable, ResultsTable
 from strainline.sinks.routing import ARRIVING, execute_moves, unsettled
-from strainline.sources.reports import STREAM, fetch_objects, list_objects, scan_reports
+from strainline.sources.reports import OBJECTS_PER_TASK, STREAM, fetch_objects, list_objects, scan_reports
+from strainline.workspace import even_tasks_for, staged
 
 
 def _rows(spark, n, source="a.csv"):
@@ -281,3 +282,14 @@ def test_moves_are_dealt_to_all_cores(spark, monkeypatch):
     moves = execute_moves(_moves(spark, *((f"in/{k}.csv", f"done/{k}.csv", 1) for k in range(40))), root)
     assert moves.filter("moved").count() == 40
     assert all(len(step.inputFiles()) >= 4 for step in written[1:])
+
+
+def test_tasks_fill_all_cores_evenly(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert even_tasks_for(staged(spark.range(10 * cores + 1), "rows"), 5) == 3 * cores
+    assert even_tasks_for(staged(spark.range(0), "rows"), 5) == cores
+
+
+def test_a_core_reads_many_objects_in_one_task(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert even_tasks_for(staged(spark.range(1500 * cores), "rows"), OBJECTS_PER_TASK) == cores
