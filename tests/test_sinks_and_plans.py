@@ -293,3 +293,8 @@ def test_tasks_fill_all_cores_evenly(spark):
 def test_a_core_reads_many_objects_in_one_task(spark):
     cores = spark.sparkContext.defaultParallelism
     assert even_tasks_for(staged(spark.range(1500 * cores), "rows"), OBJECTS_PER_TASK) == cores
+
+
+def test_a_core_moves_many_files_in_one_task(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert even_tasks_for(staged(spark.range(5000 * cores), "rows"), routing.MOVES_PER_TASK) == cores
